@@ -20,24 +20,25 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or already set as checkpoint folder).
 
     On a cluster this must be configured (HDFS, S3, ...); a machine-local temporary
     folder would be invisible to other executors.  Only a local-mode session without
-    the setting gets a private temporary folder, which is then registered as the
-    session's checkpoint folder.
+    the setting gets a private temporary folder, registered as its checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     folder = tempfile.mkdtemp(prefix="opsight-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
