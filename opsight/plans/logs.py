@@ -15,7 +15,18 @@ from opsight.sources.tables import read_table
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "techlog_lines")
+    """The log-line table, spread over all cores when the scan yields fewer splits than cores.
+
+    A few large files (or one unsplittable gzip) read as a handful of partitions would
+    leave the regex parsing to a few tasks.  Hash-partitioning by the line key also
+    satisfies the later de-duplication, so it adds no second shuffle; large inputs
+    with many splits are left as they are.
+    """
+    df = read_table(spark, base_dir, "techlog_lines")
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target, "file_path", "line_no")
+    return df
 
 
 def session_events(spark: SparkSession, base_dir: str) -> DataFrame:
