@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 100 bytes that start earlier; a document of which nothing is left goes."""
     cut = suffix_arrays.remove_repeats(docs, whole_characters=True).filter("doc_id is not null")
-    cut = cut.select("doc_id", F.decode("kept", F.lit("UTF-8")).alias("_kept"), F.col("n_removed").alias("_removed"))
+    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("_kept"), F.col("n_removed").alias("_removed"))
     joined = docs.drop("text").join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").filter("_removed is null or _removed = 0 or _kept <> ''")
     new = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
     return joined.select([new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
