@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from opsight.llm import textarrays as ta
 
-BUCKETS = 1 << 13
-SAMPLE_DOCUMENTS = 2000  # about so many documents are used for training, in equal parts per language
+BUCKETS = 1 << 12
+SAMPLE_DOCUMENTS = 1200  # about so many documents are used for training, in equal parts per language
 UNKNOWN = "und"
 HAS_LETTER = r"\p{L}"
 
@@ -85,20 +85,21 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int
     rng = np.random.default_rng(seed)
     aside = np.arange(len(shares)) % 5 == 4
     scale = np.float32(np.sqrt(BUCKETS))  # shares are tiny; this gives their average a useful length
-    x, y = shares[~aside] * scale, np.eye(len(languages), dtype=np.float32)[labels[~aside]]
+    learned, y = np.flatnonzero(~aside), np.eye(len(languages), dtype=np.float32)[labels[~aside]]
     emb = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     out, bias = np.zeros((size, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        order = rng.permutation(len(x))
-        for low in range(0, len(x), 32):
+        order = rng.permutation(len(learned))
+        for low in range(0, len(order), 32):
             rows = order[low:low + 32]
-            hidden = x[rows] @ emb
+            x = shares[learned[rows]] * scale
+            hidden = x @ emb
             error = (_softmax(hidden @ out + bias) - y[rows]) / len(rows)
             back = error @ out.T
             out -= step * hidden.T @ error
             bias -= step * error.sum(axis=0)
-            emb -= step * x[rows].T @ back
+            emb -= step * x.T @ back
     table = scale * emb @ out
     check = shares[aside] if aside.any() else shares
     truth = labels[aside] if aside.any() else labels
@@ -113,7 +114,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from rows of ``doc_id``, ``text`` and ``lang``; rows without text, letters or language are skipped.
 
     A hash of ``doc_id`` draws about ``sample`` documents, in equal parts per language.
-    Only their subword shares reach the driver, 32 kB for each document whatever its length.
+    Only their subword shares reach the driver, 16 kB for each document whatever its length.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
     counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -123,10 +124,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / len(languages) / counts[k]))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     rows = (usable.filter(draw < share[F.col("lang")])
-            .select("doc_id", "lang", F.pandas_udf(_shares, "array<float>")(F.col("text").cast("binary")).alias("shares")).toArrow().sort_by("doc_id"))
-    shares = rows["shares"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
+            .select("doc_id", "lang", F.pandas_udf(_shares, "array<float>")(F.col("text").cast("binary")).alias("shares")).toArrow())
+    shares = np.concatenate([c.flatten().to_numpy() for c in rows["shares"].chunks] or [np.empty(0, np.float32)]).reshape(-1, BUCKETS)
     labels = np.searchsorted(np.array(languages, object), np.array(rows["lang"].to_pylist(), object))
-    return fit(shares, labels, languages)
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")  # the same model however the rows were spread
+    del rows
+    return fit(shares[order], labels[order], languages)
 
 
 def predicted(text: Column, model: LanguageModel) -> Column:
