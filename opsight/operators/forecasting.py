@@ -6,8 +6,8 @@ a series is a few hundred to a few thousand periods, so each group is small.
 
 The seasonal model follows the structure of Taylor and Letham, "Forecasting at
 Scale" (2018): a trend plus Fourier seasonalities plus holiday windows, fitted by
-ridge regression on ``log1p(y)`` so the effects multiply.  Intervals come from the
-residual spread on the log scale.
+ridge regression on ``log1p(y)`` so the effects multiply.  Ticket intervals come
+from residual quantiles, load intervals from the residual spread on the log scale.
 """
 
 from __future__ import annotations
@@ -65,12 +65,13 @@ def forecast_ticket_volume(daily: DataFrame, horizon: int = 30, keys: Sequence[s
         y = np.log1p(pdf["tickets"].to_numpy(dtype=float))
         x = _daily_design(dates, dates[0])
         coef = ridge(x, y, lam)
-        sd = float(np.std(y - x @ coef))
+        # The mean of many possible days, each with a residual seen before: turning back only the
+        # mean logarithm would forecast too few tickets.
+        spread = np.quantile(y - x @ coef, np.linspace(0.005, 0.995, 100))
         fut = pd.date_range(dates[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
-        f = _daily_design(fut, dates[0]) @ coef
-        out = pd.DataFrame({"forecast_date": fut.date, "yhat": np.maximum(np.expm1(f), 0.0),
-                            "lower": np.maximum(np.expm1(f - Z80 * sd), 0.0),
-                            "upper": np.maximum(np.expm1(f + Z80 * sd), 0.0)})
+        days = np.maximum(np.expm1((_daily_design(fut, dates[0]) @ coef)[:, None] + spread), 0.0)
+        yhat, low, high = days.mean(axis=1), np.floor(np.quantile(days, 0.1, axis=1)), np.ceil(np.quantile(days, 0.9, axis=1))
+        out = pd.DataFrame({"forecast_date": fut.date, "yhat": yhat, "lower": np.minimum(low, yhat), "upper": np.maximum(high, yhat)})
         for k in keys:
             out[k] = pdf[k].iloc[0]
         return out[[*keys, "forecast_date", "yhat", "lower", "upper"]]

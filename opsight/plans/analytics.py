@@ -115,6 +115,12 @@ def fit_license_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Heavy operations -----------------------------------------------------------------------------
 
+def license_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence cost of the last 12 months against each tenant's planned budget; tenants without one are left out."""
+    budgets = read_table(spark, base_dir, "license_budgets").filter("budget is not null")
+    return business.license_budget(read_table(spark, base_dir, "license_usage"), budgets)
+
+
 def operation_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return business.operation_features(_t(spark, base_dir, "operation_runs"))
 

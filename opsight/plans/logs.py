@@ -1,7 +1,8 @@
 """Jobs over the server log lines: ingestion, rollups, workload and lock reports.
 
 Each job takes a session and the folder holding the raw tables and returns a
-DataFrame; nothing is collected.  ``as_of`` defaults to the end of the sample
+DataFrame.  Reports read the stored event tables (see `plans.events`), and of those only
+the months they need.  ``as_of`` defaults to the end of the sample
 fleet's observed span and can be passed explicitly.
 """
 
@@ -10,35 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsight.operators import ingest, locks, rollups, workload
+from opsight.plans.events import events
 from opsight.session import DEFAULT_AS_OF
 from opsight.sources.tables import read_table
 
 
-def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The log-line table, spread over all cores when the scan yields fewer splits than cores.
+def session_events(spark: SparkSession, base_dir: str, as_of: str | None = None, days: int | None = None) -> DataFrame:
+    return events(spark, base_dir, "session_events", as_of, days)
 
-    A few large files (or one unsplittable gzip) read as a handful of partitions would
-    leave the regex parsing to a few tasks.  Hash-partitioning by the line key also
-    satisfies the later de-duplication, so it adds no second shuffle; large inputs
-    with many splits are left as they are.
-    """
-    df = read_table(spark, base_dir, "techlog_lines")
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target, "file_path", "line_no")
-    return df
 
+def lock_events(spark: SparkSession, base_dir: str, as_of: str | None = None, days: int | None = None) -> DataFrame:
+    return events(spark, base_dir, "lock_events", as_of, days)
 
-def session_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.parse_session_events(lines(spark, base_dir))
 
-
-def lock_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.parse_lock_events(lines(spark, base_dir))
-
-
-def legacy_techlog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.parse_legacy_log(lines(spark, base_dir))
+def legacy_techlog(spark: SparkSession, base_dir: str, as_of: str | None = None, days: int | None = None) -> DataFrame:
+    return events(spark, base_dir, "techlog", as_of, days)
 
 
 # Ingestion -----------------------------------------------------------------------------------
@@ -60,7 +47,7 @@ def ingest_legacy_techlog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines read, kept, skipped and in error per log file, plus a total row."""
-    return ingest.ingest_stats(lines(spark, base_dir))
+    return ingest.ingest_stats(read_table(spark, base_dir, "techlog_lines"))
 
 
 # Rollups -------------------------------------------------------------------------------------
@@ -100,31 +87,31 @@ def hourly_session_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 # Workload reports on the legacy techlog ------------------------------------------------------
 
 def slowest_contexts(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.slowest_contexts(legacy_techlog(spark, base_dir), as_of)
+    return workload.slowest_contexts(legacy_techlog(spark, base_dir, as_of, 1), as_of)
 
 
 def daily_lock_time(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.daily_lock_time(legacy_techlog(spark, base_dir), as_of)
+    return workload.daily_lock_time(legacy_techlog(spark, base_dir, as_of, 30), as_of)
 
 
 def top_users_by_load(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.top_users_by_load(legacy_techlog(spark, base_dir), as_of)
+    return workload.top_users_by_load(legacy_techlog(spark, base_dir, as_of, 7), as_of)
 
 
 def deadlock_hours(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.deadlock_hours(legacy_techlog(spark, base_dir), as_of)
+    return workload.deadlock_hours(legacy_techlog(spark, base_dir, as_of, 31), as_of)
 
 
 def load_by_hour_of_day(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.load_by_hour_of_day(legacy_techlog(spark, base_dir), as_of)
+    return workload.load_by_hour_of_day(legacy_techlog(spark, base_dir, as_of, 7), as_of)
 
 
 def daily_workload(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.daily_workload(legacy_techlog(spark, base_dir), as_of)
+    return workload.daily_workload(legacy_techlog(spark, base_dir, as_of, 60), as_of)
 
 
 def top_errors(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.top_errors(legacy_techlog(spark, base_dir), as_of)
+    return workload.top_errors(legacy_techlog(spark, base_dir, as_of, 7), as_of)
 
 
 def daily_activity_zscore(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -134,19 +121,19 @@ def daily_activity_zscore(spark: SparkSession, base_dir: str, as_of: str = DEFAU
 # Lock analysis -------------------------------------------------------------------------------
 
 def lock_daily_stats(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.lock_daily_stats(lock_events(spark, base_dir), as_of)
+    return locks.lock_daily_stats(lock_events(spark, base_dir, as_of, 30), as_of)
 
 
 def lock_hourly_trend(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.lock_hourly_trend(lock_events(spark, base_dir), as_of)
+    return locks.lock_hourly_trend(lock_events(spark, base_dir, as_of, 8), as_of)
 
 
 def top_lock_tables(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.top_lock_tables(lock_events(spark, base_dir), as_of)
+    return locks.top_lock_tables(lock_events(spark, base_dir, as_of, 8), as_of)
 
 
 def top_lock_users(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.top_lock_users(lock_events(spark, base_dir), as_of)
+    return locks.top_lock_users(lock_events(spark, base_dir, as_of, 8), as_of)
 
 
 def conflict_pairs(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -154,7 +141,7 @@ def conflict_pairs(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_O
 
 
 def locks_by_hour_of_day(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.locks_by_hour_of_day(lock_events(spark, base_dir), as_of)
+    return locks.locks_by_hour_of_day(lock_events(spark, base_dir, as_of, 8), as_of)
 
 
 def lock_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +149,7 @@ def lock_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deadlock_forecast(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.deadlock_forecast(locks.lock_daily_stats(lock_events(spark, base_dir), as_of, 30))
+    return locks.deadlock_forecast(locks.lock_daily_stats(lock_events(spark, base_dir, as_of, 30), as_of, 30))
 
 
 def deadlock_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -170,4 +157,4 @@ def deadlock_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_O
 
 
 def lock_trend_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.lock_trend_report(locks.lock_daily_stats(lock_events(spark, base_dir), as_of, 30))
+    return locks.lock_trend_report(locks.lock_daily_stats(lock_events(spark, base_dir, as_of, 30), as_of, 30))

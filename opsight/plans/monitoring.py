@@ -102,14 +102,18 @@ def group_notifications(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
 
 def webhook_alert_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firing alerts of the stored webhook deliveries, one row per alert."""
-    return alerts.webhook_alerts(read_table(spark, base_dir, "alert_payloads")).drop("starts_at", "fingerprint")
+    return alerts.webhook_alerts(read_table(spark, base_dir, "alert_payloads")).drop("starts_at", "ends_at", "fingerprint")
 
 
 def alert_intervals(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Firing intervals of webhook alerts and of rule episodes, as name, instance, severity, start, end."""
+    """Firing intervals of webhook alerts and of rule episodes, as name, instance, severity, start, end.
+
+    The alert manager writes year 1 as the end of an alert that is still firing.
+    """
+    end = F.try_to_timestamp("ends_at")
     hooks = alerts.webhook_alerts(read_table(spark, base_dir, "alert_payloads")).select(
         "alertname", "instance", "severity",
-        F.to_timestamp("starts_at").alias("starts_at"), F.lit(None).cast("timestamp").alias("ends_at"))
+        F.to_timestamp("starts_at").alias("starts_at"), F.when(F.year(end) > 1, end).alias("ends_at"))
     eps = alert_episodes(spark, base_dir).where(F.col("firing_since").isNotNull()).select(
         F.col("rule").alias("alertname"), "instance", "severity", F.col("firing_since").alias("starts_at"),
         F.col("resolved_at").alias("ends_at"))

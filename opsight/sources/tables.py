@@ -37,6 +37,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "table_sizes": _schema(("snapshot_date", _DT), ("host", _S), ("database", _S), ("table_name", _S),
                            ("size_gb", _D)),
     "license_usage": _schema(("month", _DT), ("tenant", _S), ("total_users", _L)),
+    "license_budgets": _schema(("tenant", _S), ("budget", _D)),
     "operation_runs": _schema(("run_id", _L), ("host", _S), ("operation", _S), ("run_date", _DT),
                               ("documents_count", _L), ("lines_count", _L), ("platform_version", _I),
                               ("config_version", _I), ("active_users_count", _I), ("db_size_gb", _D),
@@ -54,10 +55,10 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``base_dir`` and cast it to its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read one raw table from ``base_dir``, or only some of its ``files``, and cast it to its declared schema."""
     use_utc(spark)
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(*(files or [table_path(base_dir, name)]))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df

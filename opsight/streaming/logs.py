@@ -2,9 +2,9 @@
 
 * :func:`stream_ingest` parses newly arrived log lines into the session and lock
   event tables from one stream.  The file source checkpoints which files it has
-  read, and every micro-batch removes lines already stored in the sinks (looked up
-  only for the files present in the batch), so a replayed batch after a restart
-  adds nothing twice.  A failing batch raises and stops the query.
+  read, and every micro-batch leaves out lines that the sinks already hold (looked up
+  only in the months of the batch), so a replayed batch after a restart adds nothing
+  twice.  A failing batch raises and stops the query.
 * :func:`stream_session_rollup` keeps the hourly session rollup with a 2-hour
   watermark in append mode: an hour is emitted once, when the watermark passes
   its end.  Exact distinct counts use ``size(collect_set(...))``, which streaming
@@ -21,15 +21,10 @@ from pyspark.sql import functions as F
 
 from opsight.operators import ingest
 from opsight.operators.rollups import calendar_flags
+from opsight.plans.events import append_events, stored, unique_lines
 from opsight.sources.tables import SCHEMAS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Log-line rows (host, file_path, line_no, line) arriving as Parquet files under ``path``.
 
@@ -52,30 +47,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _append_new(batch: DataFrame, sink: str) -> None:
-    spark = batch.sparkSession
-    if _exists(spark, sink):
-        files = batch.select("file_path").distinct()
-        stored = spark.read.parquet(sink).select("file_path", "line_no").join(files, "file_path", "left_semi")
-        batch = batch.join(stored, ["file_path", "line_no"], "left_anti")
-    (batch.withColumn("month", F.date_format("event_date", "yyyy-MM"))
-     .sortWithinPartitions("event_datetime")
-     .write.mode("append").partitionBy("month").parquet(sink))
-
-
 def stream_ingest(spark: SparkSession, lines_path: str, out_dir: str, available_now: bool = True,
                   max_files_per_trigger: int | None = None):
     """Start (and with ``available_now`` finish) the ingestion stream; returns the query."""
-    sessions_sink = os.path.join(out_dir, "session_events")
-    locks_sink = os.path.join(out_dir, "lock_events")
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        lines = unique_lines(batch).persist()
         try:
-            _append_new(ingest.parse_session_events(batch), sessions_sink)
-            _append_new(ingest.parse_lock_events(batch), locks_sink)
+            for name in ("session_events", "lock_events"):
+                append_events(lines, out_dir, name)
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     writer = (line_stream(spark, lines_path, max_files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_ingest")))
@@ -87,7 +68,7 @@ def stream_ingest(spark: SparkSession, lines_path: str, out_dir: str, available_
 
 
 def read_sink(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name)).drop("month")
+    return stored(spark, out_dir, name).drop("month")
 
 
 def _events_stream(spark: SparkSession, lines_path: str, watermark: str) -> DataFrame:
