@@ -145,15 +145,43 @@ def connected(links: DataFrame) -> DataFrame:
         links = small.union(low.select("a", F.col("low").alias("b"))).distinct().checkpoint()
 
 
+def _alike(pairs: DataFrame, text: DataFrame, shingle: int, least: float) -> DataFrame:
+    """The ``pairs`` (head, leader) whose texts have an exact shingle similarity of at least ``least``."""
+    left = pairs.join(text.withColumnRenamed("doc_id", "head"), "head")
+    both = left.join(text.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+    return both.select("head", "leader", "text", "leader_text").mapInArrow(
+        _similar(shingle, least), "head long, leader long").select(F.col("head").alias("a"), F.col("leader").alias("b"))
+
+
+def pairs_across_classes(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of sets that share a band but not yet a class: columns a, a_size, b, b_size.
+
+    A band held by one class is finished.  In the others every set outside the band's
+    largest class meets the sets of the other classes, so a large group of copies is
+    never paired with itself.
+    """
+    placed = banded.join(classes.withColumnRenamed("node", "head"), "head", "left").withColumn(
+        "class_id", F.coalesce("class_id", "head"))
+    parts = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("band").agg(F.count("*").alias("classes"), F.max_by("class_id", F.struct("n", "class_id")).alias("largest"))
+    placed = placed.join(mixed.filter("classes > 1").drop("classes"), "band")
+    few = placed.filter("class_id <> largest").select(
+        "band", F.col("head").alias("a"), F.col("size").alias("a_size"), F.col("class_id").alias("a_class"))
+    rest = placed.select("band", "largest", F.col("head").alias("b"), F.col("size").alias("b_size"), F.col("class_id").alias("b_class"))
+    return few.join(rest, "band").filter("a_class <> b_class and (b_class = largest or a > b)").select("a", "a_size", "b", "b_size")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8, bands: int = BANDS,
                     rows: int = BAND_ROWS) -> DataFrame:
     """Class of each document under word-shingle similarity: columns ``doc_id`` and ``class_id``.
 
     ``class_id`` is the smallest ``doc_id`` of the class; a document without near copies
     is its own class.  Documents with equal shingle sets are joined first and searched
-    once.  In every band the other sets are compared with the first; a pair is linked
-    when its exact Jaccard similarity is at least ``least``.  With the default bands, a
-    pair at 0.8 shares none with a probability of 6 in 100,000.
+    once.  In every band the other sets are compared with the first, which settles most
+    groups of copies; then all sets that share a band but no class are compared, so the
+    classes are those of comparing all pairs in every band.  A pair is linked when its
+    exact Jaccard similarity is at least ``least``.  With the default bands, a pair at
+    0.8 shares none with a probability of 6 in 100,000.
 
     Texts without words form no class with others.  A text of fewer than ``shingle``
     words is one shingle.  Rows without ``doc_id`` have no result; rows that repeat a
@@ -167,12 +195,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8, bands
     members = signed.select("doc_id", "content", "n_shingles").join(heads, ["content", "n_shingles"], "left").select(
         "doc_id", F.coalesce("head", "doc_id").alias("head"))
     firsts = heads.join(signed.select(F.col("doc_id").alias("head"), "bands"), "head")
-    banded = firsts.select("head", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("head").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    pairs = banded.join(leaders, "band").filter("head <> leader").select("head", "leader").distinct()
-    left = pairs.join(text.withColumnRenamed("doc_id", "head"), "head")
-    both = left.join(text.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    links = both.select("head", "leader", "text", "leader_text").mapInArrow(_similar(shingle, least), "head long, leader long")
-    classes = connected(links.select(F.col("head").alias("a"), F.col("leader").alias("b")))
+    banded = firsts.select("head", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(
+        F.min(F.struct("head", "size")).alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    banded = banded.join(shared, "band").checkpoint()
+    # Sets of too different sizes cannot be similar enough, whatever they hold.
+    fit = lambda a, b: F.least(a, b) * 1_000_000 >= F.greatest(a, b) * round(least * 1_000_000)
+    pairs = banded.filter("head <> leader.head").filter(fit(F.col("size"), F.col("leader.size")))
+    links = _alike(pairs.select("head", F.col("leader.head").alias("leader")).distinct(), text, shingle, least).checkpoint()
+    across = pairs_across_classes(banded.drop("leader"), connected(links)).filter(fit(F.col("a_size"), F.col("b_size")))
+    more = _alike(across.select(F.greatest("a", "b").alias("head"), F.least("a", "b").alias("leader")).distinct(), text, shingle, least)
+    classes = connected(links.union(more))
     return (members.join(classes.withColumnRenamed("node", "head"), "head", "left")
             .select("doc_id", F.coalesce("class_id", "head").alias("class_id")).distinct())

@@ -86,6 +86,16 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: find(i) for i in sets}
 
 
+def test_sets_of_different_classes_meet_in_every_band(spark):
+    """Band 1 holds a large class and three others, band 2 one class only, band 3 two single sets."""
+    banded = spark.createDataFrame([(i, 10, 1) for i in range(9)] + [(i, 10, 2) for i in range(5)] + [(7, 10, 3), (8, 10, 3)],
+                                   "head long, size long, band long")
+    classes = spark.createDataFrame([(i, 0) for i in range(5)] + [(5, 5), (6, 5)], "node long, class_id long")
+    got = [tuple(sorted((r.a, r.b))) for r in dart_minhash.pairs_across_classes(banded, classes).collect()]
+    of = [0] * 5 + [5, 5, 7, 8]
+    assert sorted(got) == sorted([(i, j) for i in range(9) for j in range(i + 1, 9) if of[i] != of[j]] + [(7, 8)])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.class_id for r in dart_minhash.connected(links).collect()}
