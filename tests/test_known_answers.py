@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.stats import student_t_quantile
 from opsight.operators import capacity, ingest, locks
-from opsight.operators.iforest import fit_isolation_forest
+from opsight.operators.iforest import ForestModel, fit_isolation_forest, quantiles, score_isolation_forest
 
 LOCK_COLS = ("host string, event_date date, event_hour int, event_minute int, event_datetime timestamp, "
              "event_type string, session_id long, transaction_id long, user_name string, table_name string, "
@@ -134,3 +134,31 @@ def test_isolation_forest_laws(spark):
     again = {r.id: r.score for r in fit_isolation_forest(df.repartition(7), ["x"], ["id"], contamination=0.05,
                                                           seed=42)[1].collect()}
     assert all(abs(again[r.id] - r.score) < 1e-12 for r in rows)
+
+
+def test_reloaded_forests_score_the_same(spark, tmp_path):
+    rows = [(h, i, float((i * 37) % 101) + (900.0 if i == 5 else 0.0)) for h in ("a", "b") for i in range(400)]
+    df = spark.createDataFrame(rows, "host string, id long, x double")
+    for keys in (["host"], []):
+        ids = ["id"] if keys else ["host", "id"]
+        model, scored = fit_isolation_forest(df, ["x"], ids, keys, trees=20)
+        path = str(tmp_path / f"model{len(keys)}")
+        model.save(path)
+        again = score_isolation_forest(df, ForestModel.load(spark, path), ids)
+        want = {(r.host, r.id): (r.score, r.label) for r in scored.collect()}
+        assert {(r.host, r.id): (r.score, r.label) for r in again.collect()} == want
+        assert len(want) == 800 and want["a", 5][1] == want["b", 5][1] == -1
+
+
+def test_forest_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "id long, x double")
+    assert fit_isolation_forest(df, ["x"], ["id"])[1].count() == 0
+
+
+def test_quantiles_match_exact_percentiles(spark):
+    rows = [(k, -((i * 7919) % 1000) / 1000 if k else -0.5) for k, n in ((0, 9), (1, 777), (2, 1), (3, 2)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    for p in (0.05, 0.1, 0.5):
+        want = {r.k: r.q for r in df.groupBy("k").agg(F.percentile("v", F.lit(p)).alias("q")).collect()}
+        got = {r.k: r.offset for r in quantiles(df, "v", p, ["k"]).collect()}
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
