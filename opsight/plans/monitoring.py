@@ -6,14 +6,19 @@ lines; the alert jobs combine both.  Each job returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import alerts, anomalies, capacity, metrics, rollups
-from opsight.operators.iforest import fit_isolation_forest
+from opsight.operators.iforest import ForestModel, fit_isolation_forest
 from opsight.plans import logs
-from opsight.session import DEFAULT_AS_OF
-from opsight.sources.tables import read_table
+from opsight.session import DEFAULT_AS_OF, shared_dir
+from opsight.sources.tables import read_table, table_path
 
 
 def samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,32 +143,82 @@ def sigma_thresholds(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     return anomalies.sigma_thresholds(session_features(spark, base_dir, as_of))
 
 
-def trained(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF):
-    feats = session_features(spark, base_dir, as_of)
-    model, stats, scored = anomalies.train_anomaly_model(feats)
-    return feats, model, stats, scored
+class TrainedModel(NamedTuple):
+    """What one training stores: its feature rows, forests, scaler, sigma thresholds and scores."""
+    features: DataFrame
+    forests: ForestModel
+    scaler: DataFrame
+    thresholds: DataFrame
+    scores: DataFrame
+
+
+MODEL_PARTS = ("features", "scaler", "thresholds", "scores")
+
+
+def _model_root(spark: SparkSession, base_dir: str) -> str:
+    table = table_path(base_dir, "techlog_lines")
+    return os.path.join(shared_dir(spark), "anomaly-models-" + hashlib.sha256(table.encode()).hexdigest()[:16])
+
+
+def _load_model(spark: SparkSession, folder: str) -> TrainedModel:
+    part = {name: spark.read.parquet(f"{folder}/{name}") for name in MODEL_PARTS}
+    return TrainedModel(forests=ForestModel.load(spark, f"{folder}/forests"), **part)
+
+
+def store_anomaly_model(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> TrainedModel:
+    """Train on the last 30 days and store the result; it counts only once its line in the list is written."""
+    root = _model_root(spark, base_dir)
+    folder = os.path.join(root, uuid.uuid4().hex)
+    session_features(spark, base_dir, as_of).write.parquet(f"{folder}/features")
+    feats = spark.read.parquet(f"{folder}/features")
+    forests, scaler, scores = anomalies.train_anomaly_model(feats)
+    forests.save(f"{folder}/forests")
+    for name, part in (("scaler", scaler), ("thresholds", anomalies.sigma_thresholds(feats)), ("scores", scores)):
+        part.write.parquet(f"{folder}/{name}")
+    spark.range(1).select(F.lit(folder).alias("folder"), F.lit(as_of).cast("timestamp").alias("as_of"),
+                          F.current_timestamp().alias("trained_at")).write.mode("append").parquet(f"{root}/trainings")
+    return _load_model(spark, folder)
+
+
+def trained(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> TrainedModel:
+    """The newest stored model of the week before ``as_of``; trains one only where there is none."""
+    listed = spark._jvm.org.apache.hadoop.fs.Path(f"{_model_root(spark, base_dir)}/trainings")
+    if listed.getFileSystem(spark._jsc.hadoopConfiguration()).exists(listed):
+        at = F.lit(as_of).cast("timestamp")
+        last = spark.read.schema("folder string, as_of timestamp, trained_at timestamp").parquet(listed.toString()).where(
+            (F.col("as_of") <= at) & (F.col("as_of") > at - F.expr("INTERVAL 7 DAYS"))).orderBy(
+            F.desc("as_of"), F.desc("trained_at")).first()
+        if last:
+            return _load_model(spark, last.folder)
+    return store_anomaly_model(spark, base_dir, as_of)
 
 
 def train_anomaly_model(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return trained(spark, base_dir, as_of)[3]
+    """Weekly training; stores the model that the checks load and returns the scored training rows."""
+    return store_anomaly_model(spark, base_dir, as_of).scores
 
 
 def score_session_hours(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _feats, model, stats, _scored = trained(spark, base_dir, as_of)
+    """Scores of all hours; an hour used in training keeps the score it got there."""
+    model = trained(spark, base_dir, as_of)
     everything = anomalies.session_features(hourly(spark, base_dir), None)
-    return anomalies.score_features(everything, model, stats)
+    others = everything.join(model.scores, ["host", *anomalies.HOUR_ID], "left_anti")
+    return model.scores.unionByName(anomalies.score_features(others, model.forests, model.scaler))
 
 
 def anomaly_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    feats, _model, _stats, scored = trained(spark, base_dir, as_of)
-    return anomalies.anomaly_summary(scored, feats)
+    model = trained(spark, base_dir, as_of)
+    return anomalies.anomaly_summary(model.scores, model.features)
+
+
+def check_sessions(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
+    model = trained(spark, base_dir, as_of)
+    return anomalies.anomaly_check(logs.session_events(spark, base_dir), model.features, model.thresholds,
+                                   model.forests, model.scaler, as_of)
 
 
 def anomaly_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    feats, model, stats, _scored = trained(spark, base_dir, as_of)
-    thresholds = anomalies.sigma_thresholds(feats)
-    return anomalies.anomaly_check(logs.session_events(spark, base_dir), feats, thresholds, model, stats,
-                                   as_of).drop("max_sigma")
+    return check_sessions(spark, base_dir, as_of).drop("max_sigma")
 
 
 def legacy_session_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,10 +237,7 @@ def findings(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF):
     checks = logs.deadlock_check(spark, base_dir, as_of)
     report = disk_forecast_report(spark, base_dir, as_of)
     warnings = capacity.disk_warnings(report)
-    feats, model, stats, _scored = trained(spark, base_dir, as_of)
-    checks_a = anomalies.anomaly_check(logs.session_events(spark, base_dir), feats, anomalies.sigma_thresholds(feats),
-                                       model, stats, as_of)
-    return checks, report, warnings, checks_a
+    return checks, report, warnings, check_sessions(spark, base_dir, as_of)
 
 
 def route_findings(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
