@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.llm import textarrays as ta
@@ -153,22 +153,63 @@ def _alike(pairs: DataFrame, text: DataFrame, shingle: int, least: float) -> Dat
         _similar(shingle, least), "head long, leader long").select(F.col("head").alias("a"), F.col("leader").alias("b"))
 
 
-def pairs_across_classes(banded: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of sets that share a band but not yet a class: columns a, a_size, b, b_size.
+def _shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, bounds = shingle_sets(*word_symbols(*ta.binary_column(batch["text"])), size)
+            row = pa.array(np.repeat(np.arange(len(batch)), np.diff(bounds)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["head"].take(row), batch["size"].take(row), batch["class_id"].take(row), pa.array(values.view(np.int64))],
+                ["head", "size", "class_id", "shingle"])
+    return run
 
-    A band held by one class is finished.  In the others every set outside the band's
-    largest class meets the sets of the other classes, so a large group of copies is
-    never paired with itself.
-    """
+
+def unsettled(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets that share a band with a set of another class: columns head, size, class_id."""
     placed = banded.join(classes.withColumnRenamed("node", "head"), "head", "left").withColumn(
         "class_id", F.coalesce("class_id", "head"))
-    parts = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("band").agg(F.count("*").alias("classes"), F.max_by("class_id", F.struct("n", "class_id")).alias("largest"))
-    placed = placed.join(mixed.filter("classes > 1").drop("classes"), "band")
-    few = placed.filter("class_id <> largest").select(
-        "band", F.col("head").alias("a"), F.col("size").alias("a_size"), F.col("class_id").alias("a_class"))
-    rest = placed.select("band", "largest", F.col("head").alias("b"), F.col("size").alias("b_size"), F.col("class_id").alias("b_class"))
-    return few.join(rest, "band").filter("a_class <> b_class and (b_class = largest or a > b)").select("a", "a_size", "b", "b_size")
+    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low <> high")
+    return placed.join(mixed, "band", "left_semi").select("head", "size", "class_id").distinct()
+
+
+def pairs_by_rare_shingles(shingles: DataFrame, least: float) -> DataFrame:
+    """Pairs of sets of different classes that can have a similarity of ``least``: columns head, leader.
+
+    ``shingles`` has one row for each member of a set: head, size, class_id, shingle.  With
+    all members ordered from rare to frequent, two similar sets have their first common
+    member near the start of both, and the closer their sizes are, the nearer.  So each set
+    offers its first members, as many as the size of the partner asks for, and only sets that
+    meet there are paired.  No similar pair is lost, and sets that differ from a common
+    original in words of their own do not meet.
+    """
+    step = 1.05  # sizes are compared in classes of 5 percent
+    size_class = lambda size: F.floor(F.log(size) / np.log(step) + 1e-9)
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    order = Window.partitionBy("head").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    first = (shingles.join(often, "shingle", "left").withColumn("left_over", F.col("size") - F.row_number().over(order) + 1)
+             .filter(F.col("n").isNotNull() & (F.col("left_over") >= F.col("size") * least - 1e-6)))
+    offers = first.withColumn("own", size_class(F.col("size"))).withColumn("other", F.explode(F.sequence(
+        size_class(F.greatest(F.lit(1.0), F.col("size") * least)), size_class(F.col("size") / least))))
+    partner = F.greatest(F.col("size") * least, F.pow(F.lit(step), F.col("other")))
+    offers = offers.filter(F.col("left_over") >= (F.col("size") + partner) * (least / (1 + least)) - 1e-3).select(
+        "shingle", "own", "other", "head", "size", "class_id")
+    # Offers met by one class only are finished, and the largest class is not paired with itself.
+    offers = offers.select("*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    parts = offers.groupBy("shingle", "low", "high", "class_id").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("shingle", "low", "high").agg(
+        F.count("*").alias("classes"), F.max_by("class_id", F.struct("n", "class_id")).alias("largest")).filter("classes > 1")
+    offers = offers.join(mixed.drop("classes"), ["shingle", "low", "high"])
+    few = offers.filter("class_id <> largest").select(
+        "shingle", F.col("own").alias("other"), F.col("other").alias("own"),
+        F.col("head").alias("a"), F.col("size").alias("a_size"), F.col("class_id").alias("a_class"))
+    met = few.join(offers, ["shingle", "own", "other"]).filter(
+        "a_class <> class_id and (class_id = largest or a > head)").filter(_fit(F.col("a_size"), F.col("size"), least))
+    return met.select(F.greatest("a", "head").alias("head"), F.least("a", "head").alias("leader")).distinct()
+
+
+def _fit(a: Column, b: Column, least: float) -> Column:
+    """Sets of too different sizes cannot be similar enough, whatever they hold."""
+    return F.least(a, b) * 1_000_000 >= F.greatest(a, b) * round(least * 1_000_000)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8, bands: int = BANDS,
@@ -178,8 +219,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8, bands
     ``class_id`` is the smallest ``doc_id`` of the class; a document without near copies
     is its own class.  Documents with equal shingle sets are joined first and searched
     once.  In every band the other sets are compared with the first, which settles most
-    groups of copies; then all sets that share a band but no class are compared, so the
-    classes are those of comparing all pairs in every band.  A pair is linked when its
+    groups of copies.  Sets that still share a band but no class then meet by their rarest
+    shingles, which loses no similar pair, so the classes are at least those of comparing
+    all pairs in every band.  A pair is linked when its
     exact Jaccard similarity is at least ``least``.  With the default bands, a pair at
     0.8 shares none with a probability of 6 in 100,000.
 
@@ -199,12 +241,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8, bands
     shared = banded.groupBy("band").agg(
         F.min(F.struct("head", "size")).alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     banded = banded.join(shared, "band").checkpoint()
-    # Sets of too different sizes cannot be similar enough, whatever they hold.
-    fit = lambda a, b: F.least(a, b) * 1_000_000 >= F.greatest(a, b) * round(least * 1_000_000)
-    pairs = banded.filter("head <> leader.head").filter(fit(F.col("size"), F.col("leader.size")))
+    pairs = banded.filter("head <> leader.head").filter(_fit(F.col("size"), F.col("leader.size"), least))
     links = _alike(pairs.select("head", F.col("leader.head").alias("leader")).distinct(), text, shingle, least).checkpoint()
-    across = pairs_across_classes(banded.drop("leader"), connected(links)).filter(fit(F.col("a_size"), F.col("b_size")))
-    more = _alike(across.select(F.greatest("a", "b").alias("head"), F.least("a", "b").alias("leader")).distinct(), text, shingle, least)
+    rest = unsettled(banded, connected(links))
+    rest = text.withColumnRenamed("doc_id", "head").join(rest, "head").checkpoint()
+    pairs = pairs_by_rare_shingles(rest.mapInArrow(
+        _shingles(shingle), "head long, size long, class_id long, shingle long"), least)
+    more = _alike(pairs, rest.select(F.col("head").alias("doc_id"), "text"), shingle, least)
     classes = connected(links.union(more))
     return (members.join(classes.withColumnRenamed("node", "head"), "head", "left")
             .select("doc_id", F.coalesce("class_id", "head").alias("class_id")).distinct())

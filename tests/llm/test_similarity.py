@@ -86,14 +86,27 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: find(i) for i in sets}
 
 
-def test_sets_of_different_classes_meet_in_every_band(spark):
-    """Band 1 holds a large class and three others, band 2 one class only, band 3 two single sets."""
-    banded = spark.createDataFrame([(i, 10, 1) for i in range(9)] + [(i, 10, 2) for i in range(5)] + [(7, 10, 3), (8, 10, 3)],
-                                   "head long, size long, band long")
+def test_similar_sets_of_different_classes_always_meet(spark):
+    """Many variants of one set, at every distance around the threshold, with odd sizes and two classes."""
+    r = random.Random(5)
+    base = list(range(60))
+    sets = [set(base[:r.choice([50, 55, 60])]) - set(r.sample(base, r.randrange(9))) | {r.randrange(100, 400) for _ in range(r.randrange(12))}
+            for _ in range(150)] + [{1}, {1}, {1, 2}, {1, 2, 3, 4}, {1, 2, 3, 4, 5}]
+    of = [r.choice([0, 0, i]) for i in range(len(sets))]
+    rows = [(i, len(s), of[i], x) for i, s in enumerate(sets) for x in s]
+    got = {tuple(x) for x in dart_minhash.pairs_by_rare_shingles(
+        spark.createDataFrame(rows, "head long, size long, class_id long, shingle long"), 0.8).collect()}
+    apart = {(i, j) for i in range(len(sets)) for j in range(i) if of[i] != of[j]}
+    similar = {(i, j) for i, j in apart if 10 * len(sets[i] & sets[j]) >= 8 * len(sets[i] | sets[j])}
+    assert len(similar) > 50 and similar <= got <= apart
+
+
+def test_only_sets_that_share_a_band_with_another_class_are_unsettled(spark):
+    """Band 1 holds two classes and single sets, band 2 one class only."""
+    banded = spark.createDataFrame([(i, 10, 1) for i in range(3, 9)] + [(i, 10, 2) for i in range(5)], "head long, size long, band long")
     classes = spark.createDataFrame([(i, 0) for i in range(5)] + [(5, 5), (6, 5)], "node long, class_id long")
-    got = [tuple(sorted((r.a, r.b))) for r in dart_minhash.pairs_across_classes(banded, classes).collect()]
-    of = [0] * 5 + [5, 5, 7, 8]
-    assert sorted(got) == sorted([(i, j) for i in range(9) for j in range(i + 1, 9) if of[i] != of[j]] + [(7, 8)])
+    got = {(r.head, r.class_id) for r in dart_minhash.unsettled(banded, classes).collect()}
+    assert got == {(3, 0), (4, 0), (5, 5), (6, 5), (7, 7), (8, 8)}
 
 
 def test_components_of_a_long_path(spark):
