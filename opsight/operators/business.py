@@ -25,6 +25,7 @@ from opsight.operators.anomalies import scaler_stats, standardize
 from opsight.operators.iforest import fit_isolation_forest
 from opsight.operators.text import split_flag
 from opsight.operators.workload import as_of_ts
+from opsight.session import shared_dir
 
 # User efficiency --------------------------------------------------------------------------------
 
@@ -49,12 +50,55 @@ def _standardized_profiles(profiles: DataFrame) -> DataFrame:
     return z.select("user_name", *[F.col(c).alias(f"z_{c}") for c in PROFILE_FEATURES])
 
 
+def settle_single_moves(points: DataFrame, key: str, features: list[str], batch: int = 1000,
+                        tolerance: float = 1e-7) -> DataFrame:
+    """Move single points to other clusters while that lowers the within-cluster sum of squares.
+
+    k-means stops at assignments that one move can still improve.  Every pass finds the
+    ``batch`` best moves, applies those that still help after the ones before them, and
+    looks again; it ends when no move gains more than ``tolerance`` of the whole sum.
+    Only the cluster sums and the moves of a pass reach the driver.
+    """
+    spark = points.sparkSession
+    shared_dir(spark)
+    while True:
+        points = points.checkpoint()
+        stats = points.groupBy("cluster").agg(
+            F.count("*").alias("n"), F.array(*[F.sum(f) for f in features]).alias("sums"),
+            F.sum(sum(F.col(f) * F.col(f) for f in features)).alias("squares")).collect()
+        n = {r.cluster: r.n for r in stats}
+        sums = {r.cluster: np.array(r.sums) for r in stats}
+        least = tolerance * sum(r.squares - sums[r.cluster] @ sums[r.cluster] / r.n for r in stats)
+        away = {c: sum((F.col(f) - float(m)) ** 2 for f, m in zip(features, sums[c] / n[c], strict=True)) for c in n}
+        leave = F.coalesce(F.lit(None).cast("double"), *[
+            F.when(F.col("cluster") == c, away[c] * (n[c] / (n[c] - 1))) for c in n if n[c] > 1])
+        gains = [F.struct(F.when(F.col("cluster") != c, leave - away[c] * (n[c] / (n[c] + 1))).alias("gain"),
+                          F.lit(c).alias("to")) for c in n]
+        if len(gains) < 2:
+            return points
+        moves = points.withColumn("move", F.array_max(F.array(*gains))).filter(
+            F.col(key).isNotNull() & (F.col("move.gain") > least)).orderBy(F.desc("move.gain"), key).limit(batch).collect()
+        moved = []
+        for r in moves:
+            x, a, b = np.array([r[f] for f in features]), r.cluster, r.move.to
+            if n[a] > 1 and (np.sum((x - sums[a] / n[a]) ** 2) * n[a] / (n[a] - 1)
+                             - np.sum((x - sums[b] / n[b]) ** 2) * n[b] / (n[b] + 1)) > least:
+                n[a], n[b], sums[a], sums[b] = n[a] - 1, n[b] + 1, sums[a] - x, sums[b] + x
+                moved.append((r[key], b))
+        if not moved:
+            return points
+        to = spark.createDataFrame(moved, T.StructType([points.schema[key], T.StructField("to", T.IntegerType())]))
+        points = points.join(F.broadcast(to), key, "left").withColumn("cluster", F.coalesce("to", "cluster")).drop("to")
+
+
 def cluster_users(profiles: DataFrame, k: int = 3, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """k-means of standardized profiles; returns (cluster report, assignments)."""
+    """k-means of standardized profiles, refined by single moves; returns (cluster report, assignments)."""
     z = _standardized_profiles(profiles)
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in PROFILE_FEATURES], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec).select("user_name", F.col("cluster").cast("int"))
+    features = [f"z_{c}" for c in PROFILE_FEATURES]
+    placed = model.transform(vec).select("user_name", F.col("cluster").cast("int"), *features)
+    assigned = settle_single_moves(placed, "user_name", features).select("user_name", "cluster")
     j = profiles.join(assigned, "user_name")
     role_counts = j.groupBy("cluster", "role").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster").agg(
         F.map_from_entries(F.collect_list(F.struct("role", "n"))).alias("roles"))
