@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -26,14 +27,23 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encoder(ranks: bytes):
-    """A function from text to token ids, from the content of a rank file; special tokens are ordinary text."""
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """The tokens outside the ranks that are found inside texts, from the tokenizer's JSON beside the rank file."""
+    path = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f).get("added_tokens") or []}
+
+
+def encoder(ranks: bytes, added: dict[str, int]):
+    """A function from text to token ids, from the content of a rank file and the tokens added to it."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    exact = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    single = tiktoken.Encoding("bytes-single-spaced", pat_str=SPLIT_SINGLE_SPACED, mergeable_ranks=table, special_tokens={})
-    return lambda text: (exact if _DOUBLE_SPACE.search(text) else single).encode_ordinary(text)
+    exact = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+    single = tiktoken.Encoding("bytes-single-spaced", pat_str=SPLIT_SINGLE_SPACED, mergeable_ranks=table, special_tokens=added)
+    return lambda text: (exact if _DOUBLE_SPACE.search(text) else single).encode(text, allowed_special="all")
 
 
 class SumOfSquares:
@@ -101,7 +111,7 @@ class SumOfSquares:
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def _pack(ranks, capacity: int, end_id: int, with_tokens: bool):
+def _pack(vocabulary, capacity: int, end_id: int, with_tokens: bool):
     types = [pa.int64()] * 7 + [pa.list_(pa.int32())] * with_tokens
     names = [c.split()[0] for c in _PIECES.split(", ")] + ["tokens"] * with_tokens
 
@@ -117,7 +127,7 @@ def _pack(ranks, capacity: int, end_id: int, with_tokens: bool):
         return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value)
+        encode = encoder(*vocabulary.value)
         # Numbers of different tasks never meet: the upper half is the partition.
         packer = SumOfSquares(capacity, TaskContext.get().partitionId() << 32)
         for batch in batches:
@@ -152,9 +162,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     sequence partly filled.
 
     A null or empty text is only ``end_id``.  Repeated rows are packed each on its own;
-    a null ``doc_id`` stays null.  ``vocabulary`` is a rank file, read once on the driver.
+    a null ``doc_id`` stays null.  ``vocabulary`` is a rank file, read once on the driver;
+    the added tokens of a JSON of the same name beside it are single tokens in texts too.
     """
-    with open(vocabulary or default_vocabulary(), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    path = vocabulary or default_vocabulary()
+    with open(path, "rb") as f:
+        shared = docs.sparkSession.sparkContext.broadcast((f.read(), added_tokens(path)))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _pack(ranks, capacity, end_id, with_tokens), _PIECES + ", tokens array<int>" * with_tokens)
+        _pack(shared, capacity, end_id, with_tokens), _PIECES + ", tokens array<int>" * with_tokens)

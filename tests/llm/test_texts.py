@@ -18,9 +18,9 @@ def test_packing_keeps_every_token_once(spark, sf001):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").filter("doc_id < 300")
-    docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-3, "two  spaces \n\n and <|endoftext|> ")], docs.schema)).repartition(3)
+    docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-3, "two  spaces \n\n and <|endoftext|> "),
+                                              (-4, "hello <|endoftext|> you"), (-5, "<|endoftext|><|endoftext|>  x")], docs.schema)).repartition(3)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs).collect():
         pieces[r.doc_id].append(r)
