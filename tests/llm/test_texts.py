@@ -87,6 +87,20 @@ def test_main_text_without_an_article_element():
     assert page_text.main_text(None, WEIGHTS) == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='content has-sidebar'><article>{}</article></div><div class=sidebar>Most read today</div></body>",
+    "<body class='comments-closed no-sidebar'><div class=sidebar-right><main>{}</main></div></body>",
+    "<body><div class=widget><div>{}</div></div><nav>Home</nav></body>",
+    "<body><div>{}</div><ol class=comment-list>" + "<li>I liked this a lot, thank you for it." * 9 + "</ol></body>",
+])
+def test_names_around_and_inside_the_article_do_not_drop_it(page):
+    text = ("<h1>Title</h1><p>Some words to begin this text with.</p><h2 id=related>Related work</h2><p>Others did the same long before.</p>"
+            "<div id=search-methods><p>We looked at all of it twice.</p></div><div data-state=hidden><p>This can be seen.</p></div>")
+    assert page_text.main_text(page.format(text), WEIGHTS) == (
+        "Title\n\nSome words to begin this text with.\n\nRelated work\n\nOthers did the same long before.\n\n"
+        "We looked at all of it twice.\n\nThis can be seen.")
+
+
 def test_pages_of_the_table(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     rows = page_text.extract_pages(pages.withColumn("text", F.lit("clash"))).collect()
