@@ -1,10 +1,10 @@
 """Main text of web pages by maximum-scoring subsequence.
 
 A page becomes a sequence of tokens: words score above zero, tags below, and one linear
-scan finds the contiguous region with the highest sum.  The weights are log-odds learned
-from pages that label themselves, that is, whose markup names the article.  Elements
-that declare another purpose (menus, adverts, comments and the like) are left out, inside
-the region too.
+scan finds the contiguous region with the highest sum; the element around it is the main
+text.  The weights are log-odds learned from pages that label themselves, that is, whose
+markup names the article.  Elements that declare another purpose (menus, adverts, comments
+and the like) are left out, inside the main text too.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_PAGES = 500
-
 # Comments, elements whose content is no markup, tags, and text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -47,6 +45,8 @@ QUALIFIERS = frozenset(
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 ARTICLE = frozenset(("article", "main"))
 _CLOSED_BY_BLOCK = frozenset(("p",))
+# Blocks that are a part of a text and never all of it.
+_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre table tbody tfoot thead tr ul".split())
 
 
 def _declares(value: str) -> frozenset[str]:
@@ -86,7 +86,7 @@ def _purpose(tag: str, attributes: str, in_article: bool) -> str:
 class Element:
     """An element of a page; ``begin`` and ``end`` are places in `Page.events`, ``words`` those of the page before it and up to its end."""
 
-    __slots__ = ("tag", "parent", "purpose", "begin", "end", "words", "article", "kind", "block", "titled")
+    __slots__ = ("tag", "parent", "purpose", "begin", "end", "words", "article", "kind", "block", "holds_blocks", "titled")
 
     def __init__(self, tag: str, parent: Element | None, purpose: str, begin: int, words: int):
         self.tag, self.parent, self.purpose, self.begin, self.end, self.words = tag, parent, purpose, begin, -1, (words, words)
@@ -94,7 +94,7 @@ class Element:
         self.block = tag if tag in BLOCKS or parent is None else parent.block
         above = parent and parent.parent
         self.kind = "text:a" if "a" in (tag, parent and parent.tag, above and above.tag) else f"text:{self.block}"
-        self.titled = False
+        self.holds_blocks = self.titled = False
 
     def holds(self, other: Element) -> bool:
         return self.begin <= other.begin and other.end <= self.end
@@ -134,6 +134,7 @@ class Page:
                     self.events.append(("void", tag, here))
                     continue
                 element = Element(tag, here, _purpose(tag, m[4], here.article), len(self.events), words)
+                here.holds_blocks |= tag in BLOCKS
                 if element.purpose:
                     declared.append(element)
                 elif tag in ARTICLE:
@@ -174,10 +175,20 @@ class Page:
                     at = max(at + 1, element.end)
                     continue
                 yield f"tag:{content}", "", inside, at
-                if content == "br":
+                if content in ("br", "td", "th"):
                     yield "text:br", " ", inside, at
             at += 1
 
+    def around(self, first: int, last: int) -> tuple[int, int]:
+        """The places of the article around a region, or else of the smallest element around it that is more than a part of a text."""
+        element = self.events[first][2]
+        while element.parent and (element.end <= last or element.tag in _PARTS or not element.holds_blocks):
+            element = element.parent
+        article = element
+        while article and article.tag not in ARTICLE:
+            article = article.parent
+        return (article or element).begin, (article or element).end
+
 
 def count_tokens(page: str) -> Counter:
     """How often each kind of token is inside and outside the article, if the page has one."""
@@ -201,8 +212,13 @@ def fit_weights(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The text of the best region: white space inside a block is one space, blocks are parted by an empty line."""
-    found = list(Page(page or "").tokens())
+    """The text around the best region: white space inside a block is one space, blocks are parted by an empty line.
+
+    The region only finds the article; all of the element around it is returned, so that
+    short paragraphs, lists and tables at its edges stay.
+    """
+    parsed = Page(page or "")
+    found = list(parsed.tokens())
     best, best_sum, total, begin = (0, 0), 0.0, 0.0, None
     for kind, text, _, at in found:
         if kind.startswith("text:"):
@@ -219,7 +235,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
                 begin = None
     if not best_sum:
         return ""
-    first, end = best[0], best[1] + 1
+    first, end = parsed.around(*best)
     blocks: list[list[str]] = [[]]
     for kind, text, _, at in found:
         if first <= at < end:
@@ -230,21 +246,18 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     return "\n\n".join(text for pieces in blocks if (text := " ".join(html.unescape("".join(pieces)).split())))
 
 
-def learn_weights(pages: DataFrame, sample: int = TRAINING_PAGES) -> dict[str, float]:
-    """Weights from about ``sample`` pages that hold an ``article`` or ``main`` element, drawn by a hash of ``page_id``."""
-    labelled = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    n = labelled.count()
-
+def learn_weights(pages: DataFrame) -> dict[str, float]:
+    """Weights from all pages that hold an ``article`` or ``main`` element."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
         for batch in batches:
-            found: Counter = Counter()
             for page in batch["html"].to_pylist():
                 found.update(count_tokens(page))
-            yield pa.RecordBatch.from_pylist([{"kind": k, "inside": i, "n": c} for (k, i), c in found.items()],
-                                             pa.schema([("kind", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
+        yield pa.RecordBatch.from_pylist([{"kind": k, "inside": i, "n": c} for (k, i), c in found.items()],
+                                         pa.schema([("kind", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
 
-    draw = F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < min(1.0, sample / max(1, n)) * 1_000_000
-    rows = (labelled.filter(draw).select("html").mapInArrow(count, "kind string, inside boolean, n long")
+    labelled = pages.filter(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
+    rows = (labelled.select("html").mapInArrow(count, "kind string, inside boolean, n long")
             .groupBy("kind", "inside").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(1000).collect())
     return fit_weights({(r.kind, r.inside): r.n for r in rows})
 

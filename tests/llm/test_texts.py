@@ -101,6 +101,13 @@ def test_names_around_and_inside_the_article_do_not_drop_it(page):
         "We looked at all of it twice.\n\nThis can be seen.")
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_short_parts_at_the_edges_of_the_article_stay(around):
+    page = (f"<body><header>Site name</header><{around}><h3>Title</h3><ul><li><b><i></i></b></ul><p>Some words to begin this text with.</p>"
+            f"<table><tr><td>a</td><td>b</td></tr><tr><td>c</td><td>d</td></tr></table></{around}><footer>All rights reserved</footer></body>")
+    assert page_text.main_text(page, {}) == "Title\n\nSome words to begin this text with.\n\na b\n\nc d"
+
+
 def test_pages_of_the_table(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     rows = page_text.extract_pages(pages.withColumn("text", F.lit("clash"))).collect()
