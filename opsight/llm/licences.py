@@ -1,7 +1,7 @@
 """Licence recognition by known sentences and ordered rules.
 
-A text is cut into sentences; a normalised sentence that is known from a licence becomes
-its identifier.  Rules are sequences of identifiers and are tried in order, longest
+Sentences end at full stops and the like, and may end at any line end; a sentence that is
+known from a licence becomes its identifier, as does a licence named in an SPDX line.  Rules are sequences of identifiers and are tried in order, longest
 first, so a full licence text is found as one licence and not as its parts.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from opsight.llm.shared_runs import keyed_text
 
-# Sentences of common licences and notices, by identifier.  Case, punctuation and line breaks do not matter.
+# Sentences of common licences and notices, by identifier.  Case, punctuation and line breaks do not matter;
+# {name} stands for up to NAME_WORDS words, such as a copyright holder or the name of a program.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                  "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
@@ -37,8 +38,10 @@ SENTENCES = {
                   "disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
                   "disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-                   "derived from this software without specific prior written permission.",
+    "bsd-endorse": "Neither the name of {name} may be used to endorse or promote products derived from this software without specific prior "
+                   "written permission.",
+    "bsd-endorse-2": "The name of {name} may not be used to endorse or promote products derived from this software without specific prior "
+                     "written permission.",
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-comply": "you may not use this file except in compliance with the License.",
@@ -48,6 +51,23 @@ SENTENCES = {
     "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
                  "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later "
                  "version.",
+    "lgpl2-free": "This {name} is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public "
+            "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later "
+            "version.",
+    "lgpl21-free": "This {name} is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+            "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later "
+            "version.",
+    "lgpl3-free": "This {name} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+            "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+            "version.",
+    "agpl3-free": "This {name} is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+            "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+            "version.",
+    "gpl3-notice-later": "This work is licensed under the GNU General Public License, version 3 or later.",
+    "lgpl21-notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl3-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl3-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
@@ -60,6 +80,7 @@ SENTENCES = {
 RULES = [
     ("MIT", ("mit-grant", "mit-condition", "mit-as-is")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-2")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-header", "apache-comply")),
     ("Apache-2.0", ("apache-header",)),
@@ -72,6 +93,15 @@ RULES = [
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-2.0-or-later", ("gpl2-free",)),
+    ("GPL-3.0-or-later", ("gpl3-notice-later",)),
+    ("LGPL-2.0-or-later", ("lgpl2-free",)),
+    ("LGPL-2.1-or-later", ("lgpl21-free",)),
+    ("LGPL-3.0-or-later", ("lgpl3-free",)),
+    ("AGPL-3.0-or-later", ("agpl3-free",)),
+    ("LGPL-2.1-only", ("lgpl21-notice",)),
+    ("LGPL-3.0-only", ("lgpl3-notice",)),
+    ("AGPL-3.0-only", ("agpl3-notice",)),
+    ("Unlicense", ("unlicense",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-4.0", ("cc-by-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
@@ -81,57 +111,87 @@ RULES = [
 ]
 
 
-def normal(sentence: str) -> str:
-    """Lower-case letters and digits, single-spaced."""
-    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+NAME_WORDS = 40
+_WORD = re.compile(r"[A-Za-z0-9]+")
 
 
-def _clauses(text: str) -> list[str]:
-    return re.split(r"(?<=[.;:!?])(?=\s)", text)
+def _known() -> dict[str, list[tuple[list[list[str]], str]]]:
+    """Sentences by first word, longest first, as the words between their variable names."""
+    found: dict[str, list[tuple[list[list[str]], str]]] = {}
+    for name, sentence in sorted(SENTENCES.items(), key=lambda s: -len(s[1])):
+        parts = [_WORD.findall(part.lower()) for part in sentence.split("{name}")]
+        found.setdefault(parts[0][0], []).append((parts, name))
+    return found
 
 
-# The normalised clauses of each sentence; a sentence is known once all of them follow each other.
-_KNOWN = {tuple(c for part in _clauses(s) if (c := normal(part))): name for name, s in SENTENCES.items()}
-_FIRST = {clauses[0] for clauses in _KNOWN}
-_LONGEST = max(len(c) for clauses in _KNOWN for c in clauses)
+_KNOWN = _known()
+
+
+def _end(words: list[str], at: int, parts: list[list[str]]) -> int | None:
+    """Where the sentence that begins at a word ends, if it is the one of these parts."""
+    first, *rest = parts
+    if words[at:at + len(first)] != first:
+        return None
+    at += len(first)
+    for part in rest:
+        at = next((i for i in range(at + 1, at + NAME_WORDS + 1) if words[i:i + len(part)] == part), -1)
+        if at < 0:
+            return None
+        at += len(part)
+    return at
+
+
+def _named(text: str) -> list[tuple[int, str]]:
+    """Places and identifiers of the licences that SPDX lines name."""
+    found = []
+    for line in re.finditer(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", text, re.I):
+        operand = True
+        for m in re.finditer(r"[()\s]*([^()\s]+)", line[1]):
+            word = m[1]
+            if operand:
+                if not re.fullmatch(r"[A-Za-z0-9][\w.:+-]*", word):
+                    break
+                if word.upper() not in ("NONE", "NOASSERTION"):
+                    found.append((line.start(1) + m.start(1), f"spdx:{word}"))
+            elif word.upper() == "WITH":  # an exception follows, which is no licence
+                continue
+            elif word.upper() not in ("AND", "OR"):
+                if not line[1][:m.start(1)].rstrip().upper().endswith("WITH"):
+                    break
+                continue
+            operand = not operand
+    return found
 
 
 def sentence_ids(text: str) -> list[str]:
-    """Identifiers of the known sentences, in the order of the text.
-
-    A line may begin a sentence although the line before has no full stop, so the tails
-    of a sentence at its line starts are looked up too, longest first.
-    """
-    clauses, found, at = [], [], 0
-    for clause in _clauses(text):
-        lines, tail, known = clause.split("\n"), "", None
-        for line in reversed(lines):
-            tail = f"{normal(line)} {tail}".strip()
-            if len(tail) > _LONGEST:
-                break
-            if tail in _FIRST:
-                known = tail
-        whole = tail if len(tail) <= _LONGEST else ""
-        if known or whole:
-            clauses.append((known, whole))
-        else:
-            clauses.append((None, None))
-    while at < len(clauses):
-        step = 1
-        if clauses[at][0]:
-            for size in range(min(4, len(clauses) - at), 0, -1):
-                name = _KNOWN.get((clauses[at][0], *(c[1] for c in clauses[at + 1:at + size])))
-                if name:
-                    found.append(name)
-                    step = size
+    """Identifiers of the known sentences and of licences in SPDX lines (``spdx:<name>``), in the order of the text."""
+    found = _named(text) if "spdx" in text.lower() else []
+    spans = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+
+    def parted(at: int) -> bool:
+        """Whether a sentence may end before this word."""
+        if at in (0, len(words)):
+            return True
+        gap = text[spans[at - 1][1]:spans[at][0]]
+        return "\n" in gap or "\r" in gap or re.search(r"[.;:!?]\S*\s", gap) is not None
+
+    done = 0
+    for at, word in enumerate(words):
+        if at >= done and word in _KNOWN:
+            for parts, name in _KNOWN[word]:
+                end = _end(words, at, parts)
+                if end and parted(at) and parted(end):
+                    found.append((spans[at][0], name))
+                    done = end
                     break
-        at += step
-    return found
+    return [name for _, name in sorted(found)]
 
 
 def licences_of(ids: list[str]) -> list[str]:
     """Licences whose rules match, in the order of the text; sentences used by one rule serve no other."""
-    used, found = [False] * len(ids), []
+    used = [False] * len(ids)
+    found = [(i, name[5:]) for i, name in enumerate(ids) if name.startswith("spdx:")]
     for licence, rule in RULES:
         at = 0
         while at < len(ids):

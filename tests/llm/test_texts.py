@@ -121,6 +121,23 @@ def test_each_sentence_is_known(name):
     assert licences.sentence_ids(text) == [name]
 
 
+@pytest.mark.parametrize(("text", "licences_found"), [
+    ("Licensed under the MIT License\n\n## Usage\nCall it.", ["MIT"]),
+    ("About\nReleased under the MIT License\nLicensed under CC BY 4.0", ["MIT", "CC-BY-4.0"]),
+    (" ".join(licences.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+     + "\n * Neither the name of Example Inc. nor the names of its\n * contributors may be used to endorse or promote products derived from\n"
+       " * this software without specific prior written permission.", ["BSD-3-Clause"]),
+    (licences.SENTENCES["lgpl21-free"].replace("{name}", "library"), ["LGPL-2.1-or-later"]),
+    (licences.SENTENCES["agpl3-free"].replace("{name}", "program"), ["AGPL-3.0-or-later"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", ["GPL-2.0-only", "MIT"]),
+    ("// SPDX-License-Identifier: Apache-2.0\nimport x", ["Apache-2.0"]),
+    ("It is not licensed under the MIT License of old.", []),
+])
+def test_notices_without_full_stops_names_and_further_licences(text, licences_found):
+    assert licences.licences_of(licences.sentence_ids(text)) == licences_found
+
+
 def test_rules_take_the_whole_licence_first(spark):
     texts = [" ".join(licences.SENTENCES[k] for k in ("mit-grant", "mit-condition", "mit-as-is")) + "\nLicensed under CC BY 4.0.",
              " ".join(licences.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")), "No licence here.", None]
