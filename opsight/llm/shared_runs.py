@@ -80,13 +80,14 @@ def _seed_rows(symbols: Symbols, window: int, k: int, keep_first: bool):
     return run
 
 
-def marked_runs(docs: DataFrame, symbols: Symbols, window: int, k: int, keep_first: bool) -> DataFrame:
+def marked_runs(docs: DataFrame, symbols: Symbols, window: int, k: int, keep_first: bool, crowd: int | None = None) -> DataFrame:
     """One row per document that has runs to remove or to compare, with the list ``marks`` of those runs.
 
     ``docs`` comes from `keyed_text`.  A mark counts windows: ``start`` is the first and
     ``stop`` the one after the last.  ``removed`` runs are settled: they repeat as a whole
     (with ``keep_first``, after an earlier occurrence).  ``compare`` marks one occurrence
-    of each distinct run whose seed also leads other runs.
+    of each distinct run whose seed also leads other runs.  With ``crowd``, a seed whose
+    runs to compare hold more symbols than that is given as zero.
     """
     rows = docs.mapInArrow(_seed_rows(symbols, window, k, keep_first), _SEEDS)
     same = Window.partitionBy("seed", "piece").orderBy("doc_id", "start")
@@ -99,7 +100,12 @@ def marked_runs(docs: DataFrame, symbols: Symbols, window: int, k: int, keep_fir
         again = F.col("twin") | (F.col("places") > 1)
     group = Window.partitionBy("seed")
     rows = rows.withColumn("mixed", F.min("piece").over(group) != F.max("piece").over(group))
-    return (rows.select("doc_id", "seed", "start", "stop", (F.col("settled") | again).alias("removed"),
+    seed = F.col("seed")
+    if crowd is not None:
+        size = F.when(~F.col("settled") & (F.col("place") == 1), F.col("stop").cast("long") - F.col("start") + (window - 1))
+        rows = rows.withColumn("crowded", F.coalesce(F.sum(size).over(group) > crowd, F.lit(False)))
+        seed = F.when(F.col("crowded"), F.lit(0).cast("long")).otherwise(seed).alias("seed")
+    return (rows.select("doc_id", seed, "start", "stop", (F.col("settled") | again).alias("removed"),
                         (~F.col("settled") & F.col("mixed") & (F.col("place") == 1)).alias("compare"))
             .filter("removed or compare")
             .groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "stop", "removed", "compare")).alias("marks")))

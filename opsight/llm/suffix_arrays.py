@@ -3,8 +3,10 @@
 `remove_repeats` deletes every byte covered by a string of ``length`` bytes that also
 starts earlier in the collection.  Winnowed seeds (see `shared_runs`) bring equal strings
 to the same shard; each shard sorts its suffixes and reads repeats off neighbours with a
-long common prefix.  A seed with more text than one shard is split over several, and
-later shards look their strings up in the sorted earlier ones by binary search.
+long common prefix.  A seed with more text than one shard is split: its strings of
+``length`` bytes go out one by one under their own hashes, so that only strings that can
+be equal meet, in any task.  Where even one string fills a shard, later shards look their
+strings up in the sorted earlier ones by binary search.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from opsight.llm.shared_runs import byte_symbols, keyed_text, marked_runs, merge
 
 SHARD_BYTES = 2_000_000
 SEED_BYTES = 32
+SPLIT_WINDOWS = 200_000
 
 
 def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -156,10 +159,47 @@ def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBat
                                       schema=_SPANS)
 
 
+def _single_strings(data: np.ndarray, at: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int):
+    """Hash, document, start and content of the first of each group of equal strings, and which others start later."""
+    key = np.zeros(len(at), np.uint64)
+    for i in range(length):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + data[at + i] + np.uint64(1)
+    key = ta.mix(key, 17)
+    order = np.lexsort((start, doc, key))
+    key, at, doc, start = key[order], at[order], doc[order], start[order]
+    strings = _strings(data, at, length)
+    head = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    of = np.repeat(head, np.diff(np.append(head, len(key))))
+    equal = strings == strings[of]
+    later = equal & ((doc != doc[of]) | (start != start[of]))
+    keep = ~equal
+    keep[head] = True
+    return key[keep].view(np.int64), doc[keep], start[keep], strings[keep], (doc[later], start[later])
+
+
 def _pieces(length: int):
     """Cut the runs to compare out of their texts; pass on the runs already settled, merged."""
     names = ["seed", "doc_id", "start", "stop", "content"]
 
+    def settled(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+        doc, start, stop = merged(doc, start, stop)
+        spread = ta.mix(doc.astype(np.uint64), 13).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(spread), pa.array(doc), pa.array(start.astype(np.int32)),
+                                           pa.array(stop.astype(np.int32)), pa.nulls(len(doc), pa.binary())], names)
+
+    def split(data: np.ndarray, low: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+        part = np.cumsum(count) // SPLIT_WINDOWS
+        for p in np.unique(part):
+            run = np.flatnonzero(part == p)
+            of = np.repeat(run, count[run])
+            inside = np.arange(len(of)) - np.repeat(np.cumsum(count[run]) - count[run], count[run])
+            key, ids, at, strings, (later, later_at) = _single_strings(data, low[of] + inside, doc[of], start[of] + inside, length)
+            offsets = pa.py_buffer((np.arange(len(key) + 1) * length).astype(np.int32))
+            content = pa.Array.from_buffers(pa.binary(), len(key), [None, offsets, pa.py_buffer(strings.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids), pa.array(at.astype(np.int32)),
+                                              pa.array((at + 1).astype(np.int32)), content], names)
+            yield settled(later, later_at, later_at + 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = ta.binary_column(batch["text"])
@@ -168,10 +208,12 @@ def _pieces(length: int):
             if not len(row):
                 continue
             gone, open_ = m["removed"].astype(bool), m["compare"].astype(bool)
-            doc, start, stop = merged(ids[row[gone]], m["start"][gone].astype(np.int64), m["stop"][gone].astype(np.int64))
-            spread = ta.mix(doc.astype(np.uint64), 13).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(doc), pa.array(start.astype(np.int32)),
-                                              pa.array(stop.astype(np.int32)), pa.nulls(len(doc), pa.binary())], names)
+            yield settled(ids[row[gone]], m["start"][gone].astype(np.int64), m["stop"][gone].astype(np.int64))
+            crowded = open_ & (m["seed"] == 0)
+            if crowded.any():
+                begin = m["start"][crowded].astype(np.int64)
+                yield from split(data, bounds[row[crowded]] + begin, ids[row[crowded]], begin, m["stop"][crowded] - begin)
+                open_ &= ~crowded
             low = bounds[row[open_]] + m["start"][open_]
             high = bounds[row[open_]] + m["stop"][open_] - 1 + length
             raw = data.tobytes()
@@ -218,7 +260,7 @@ def _judge(length: int, shard_bytes: int):
 
 def repeated_spans(text: DataFrame, length: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per document with repeats: ``spans``, a list of runs of string starts (start, stop) that also start earlier."""
-    marks = marked_runs(text, byte_symbols, length, min(SEED_BYTES, length), keep_first=True)
+    marks = marked_runs(text, byte_symbols, length, min(SEED_BYTES, length), keep_first=True, crowd=shard_bytes)
     pieces = (text.join(marks, "doc_id", "left").select("doc_id", F.when(F.col("marks").isNotNull(), F.col("text")).alias("text"), "marks")
               .mapInArrow(_pieces(length), "seed long, doc_id long, start int, stop int, content binary"))
     spans = (pieces.repartition("seed").sortWithinPartitions("seed", "doc_id", "start")

@@ -56,6 +56,22 @@ def test_repeated_bytes_match_brute_force(spark, shard_bytes):
     assert got == _earlier_bytes(rows, 12)
 
 
+def test_a_phrase_of_many_documents_is_split_over_tasks(spark):
+    r = random.Random(3)
+    phrase = "".join(r.choice("abcdefgh") for _ in range(40))
+    noise = lambda: "".join(r.choice("abcdefgh") for _ in range(60))
+    rows = [(i, noise() + phrase + noise()) for i in range(400)]
+    rows += [(400 + i, text[10:150] + "!") for i, text in rows[::7]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    marks = suffix_arrays.marked_runs(suffix_arrays.keyed_text(docs), suffix_arrays.byte_symbols, 50, 32, True, crowd=5000)
+    text = suffix_arrays.keyed_text(docs).join(marks, "doc_id")
+    pieces = text.mapInArrow(suffix_arrays._pieces(50), "seed long, doc_id long, start int, stop int, content binary").filter("content is not null")
+    sizes = pieces.selectExpr("seed", "length(content) n").groupBy("seed").sum("n").toDF("seed", "n").collect()
+    assert max(r.n for r in sizes) <= 5000
+    got = {r[0]: tuple(r)[1:] for r in suffix_arrays.digest(suffix_arrays.remove_repeats(docs, 50, shard_bytes=5000)).collect()}
+    assert got == _earlier_bytes(rows, 50)
+
+
 def test_whole_characters_stay_whole(spark):
     docs = spark.createDataFrame([(1, "é" * 30), (2, "x" + "é" * 30 + "y")], "doc_id long, text string")
     for row in suffix_arrays.remove_repeats(docs, 7, whole_characters=True).collect():
