@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm import (
-    chat_templates, dart_minhash, decontamination, language, licences, metric_search, packing, page_text, seed_extend, suffix_arrays)
+    bpe, chat_templates, dart_minhash, decontamination, language, licences, metric_search, packing, page_text, seed_extend, suffix_arrays)
 from opsight.sources.tables import table_path
 
 
@@ -66,3 +68,9 @@ def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = _read(spark, base_dir, "embeddings").select(
         "vec_id", metric_search.whole_numbers(F.col("embedding")).alias("vector"))
     return metric_search.top_inner_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def encode_documents(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of each document's text and the text they decode to, as digests."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.round_trip(_read(spark, base_dir, "documents"), bpe.load_vocabulary(spark, path))
