@@ -14,20 +14,20 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Stands for the suffix at the end of a word; byte-level words hold no control characters.
 WORD_END = "\n"
-# No rule of the tokenizers' split patterns reaches across these characters.
-_BLANKS = re.compile(r"[ \t\r\n]+")
 _SPACES_TO_ONE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_REMEMBERED_WORDS = 300_000
-_REMEMBERED_LENGTH = 64
+_REMEMBERED_PIECES = 200_000
+_TEXT_AT_ONCE = 1 << 24
 _NEVER = 1 << 62
 
 
@@ -36,16 +36,16 @@ class Vocabulary:
 
     def __init__(self, text: str):
         self.text = text
-        self._encode: Callable[[str], list[int]] | None = None
+        self._encode: TextEncoder | None = None
         self._decode: Callable[[np.ndarray], str] | None = None
 
     def __reduce__(self):
         return Vocabulary, (self.text,)
 
     @property
-    def encode(self) -> Callable[[str], list[int]]:
+    def encode(self) -> TextEncoder:
         if self._encode is None:
-            self._encode = text_encoder(json.loads(self.text))
+            self._encode = TextEncoder(json.loads(self.text))
         return self._encode
 
     @property
@@ -79,7 +79,10 @@ class WordEncoder:
             self.rank[pair] = rank
             if merged not in self.parts:
                 self.parts[merged], self.born[merged] = pair, rank
-        self.compatible: dict[tuple[int, int], bool] = {}
+        # Single characters need no search.
+        self.characters = {token: (i, len(token)) for token, i in ids.items() if i not in self.parts}
+        self.many = max(ids.values()) + 1
+        self.compatible: dict[int, bool] = {}
         # Matches are pairs of a token and its length; next to each token, the longest one that it starts with.
         self.shorter: dict[int, tuple[int, int] | None] = {}
         self.matches = ahocorasick.Automaton()
@@ -89,8 +92,8 @@ class WordEncoder:
             reachable[i] = single if i not in self.parts else (
                 all(reachable[p] for p in self.parts[i]) and self.meet(*self.parts[i], before=self.born[i]))
         # The automaton searches the branches of a node in the order in which they came; early merges are frequent ones.
-        for token, i in sorted(ids.items(), key=lambda t: (self.born[t[1]] < 0, self.born[t[1]])):
-            if reachable[i]:
+        for token, i in sorted(ids.items(), key=lambda t: self.born[t[1]]):
+            if i in self.parts and reachable[i]:
                 self.matches.add_word(token, (i, len(token)))
         for token, i in ids.items():
             cut = next((token[:n] for n in range(len(token) - 1, 0, -1) if reachable.get(ids.get(token[:n], -1))), None)
@@ -119,95 +122,120 @@ class WordEncoder:
     def __call__(self, word: str) -> tuple[int, ...]:
         word += self.end
         size = len(word)
-        longest: list[tuple[int, int] | None] = [None] * size
-        for last, match in self.matches.iter(word):
-            longest[last - match[1] + 1] = match
-        compatible, shorter = self.compatible, self.shorter
-        dead = bytearray(size + 1)
+        longest = {last - match[1]: match for last, match in self.matches.iter(word)}
+        compatible, shorter, single, many = self.compatible, self.shorter, self.single, self.many
+        dead: set[int] = set()
         found: list[tuple[int, int]] = []
-        at, previous, match = 0, None, longest[0]
-        while at < size:
+        at, previous = 0, -1
+        match = longest.get(-1) or single(word, 0)
+        while True:
             while match is not None:
-                if not dead[at + match[1]]:
-                    if previous is None:
-                        break
-                    pair = previous, match[0]
+                if previous < 0:
+                    fits = True
+                else:
+                    pair = previous * many + match[0]
                     fits = compatible.get(pair)
                     if fits is None:
-                        fits = compatible[pair] = self.meet(*pair)
-                    if fits:
-                        break
+                        fits = compatible[pair] = self.meet(previous, match[0])
+                if fits and (not dead or at + match[1] not in dead):
+                    break
                 match = shorter[match[0]]
-            if match is None:
+            if match is not None:
+                found.append(match)
+                at += match[1]
+                if at == size:
+                    return tuple([token for token, _ in found])
+                previous = match[0]
+                match = longest.get(at - 1) or single(word, at)
+            elif found:
                 # Nothing fits here after the tokens so far: this place is no border.
-                if not found:
-                    raise ValueError(f"the vocabulary cannot spell {word!r}")
-                dead[at] = 1
+                dead.add(at)
                 match = found.pop()
                 at -= match[1]
+                previous = found[-1][0] if found else -1
+                match = shorter[match[0]]
             else:
-                found.append(match)
-                at += match[1]
-                if at < size:
-                    previous, match = match[0], longest[at]
-                continue
-            previous = found[-1][0] if found else None
-        return tuple([token for token, _ in found])
+                raise ValueError(f"the vocabulary cannot spell {word!r}")
 
+    def single(self, word: str, at: int) -> tuple[int, int] | None:
+        """The token of the one character at a place, with the end of the word if it follows."""
+        last = word[at:at + 2]
+        return self.characters.get(last if last.endswith(WORD_END) else word[at])
 
-def text_encoder(tokenizer: dict) -> Callable[[str], list[int]]:
-    """A function from texts to ids, for a tokenizer's JSON content.
+
+class TextEncoder:
+    """Whole texts to ids, for a tokenizer's JSON content.
 
     Added tokens are single tokens wherever they occur in a text.  Normalisation and the split into
     words follow the file's own rules, as the tokenizers library applies them.
     """
-    from tokenizers import Tokenizer
-
-    word_ids = WordEncoder(tokenizer["model"])
-    rules = Tokenizer.from_str(json.dumps({**tokenizer, "added_tokens": [], "truncation": None, "padding": None, "post_processor": None,
-                                           "model": {**tokenizer["model"], "vocab": {}, "merges": []}}))
-    normal = rules.normalizer.normalize_str if rules.normalizer else str
-    split = rules.pre_tokenizer.pre_tokenize_str
-    special = {t["content"]: t["id"] for t in tokenizer.get("added_tokens") or []}
-    around_special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-    # Where white space goes anyway, texts can be cut there and each different piece split once.
-    cut = _BLANKS if not split(normal(" \t\r\n")) else None
-    plain = ascii_splitter(tokenizer) if cut else None
-    words: dict[str, tuple[int, ...]] = {}
-    pieces: dict[str, tuple[int, ...]] = {}
-
-    def remember(table: dict[str, tuple[int, ...]], key: str, ids: tuple[int, ...]) -> tuple[int, ...]:
-        if len(key) <= _REMEMBERED_LENGTH:
-            if len(table) >= _REMEMBERED_WORDS:
-                table.clear()
-            table[key] = ids
-        return ids
 
-    def encode_piece(piece: str) -> list[int]:
+    def __init__(self, tokenizer: dict):
+        from tokenizers import Tokenizer
+
+        self.word_ids = WordEncoder(tokenizer["model"])
+        rules = Tokenizer.from_str(json.dumps({
+            **tokenizer, "added_tokens": [], "truncation": None, "padding": None, "post_processor": None,
+            "model": {**tokenizer["model"], "vocab": {}, "merges": []}}))
+        self.normal = rules.normalizer.normalize_str if rules.normalizer else str
+        self.split = rules.pre_tokenizer.pre_tokenize_str
+        self.special = {t["content"]: t["id"] for t in tokenizer.get("added_tokens") or []}
+        self.around_special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        # Where white space goes anyway, texts can be cut there and each different piece encoded once.
+        self.cuts_at_spaces = not self.split(self.normal(" \t\r\n\v\f"))
+        self.plain = ascii_splitter(tokenizer) if self.cuts_at_spaces else None
+        self.frequent: dict[str, tuple[int, ...]] = {}
+
+    def piece(self, piece: str) -> tuple[int, ...]:
+        """The ids of a text without added tokens."""
+        known = self.frequent.get(piece)
+        if known is not None:
+            return known
+        words = self.plain(piece) if self.plain and piece.isascii() and piece.isprintable() else [w for w, _ in self.split(self.normal(piece))]
+        return self.word_ids(words[0]) if len(words) == 1 else tuple([i for w in words for i in self.word_ids(w)])
+
+    def __call__(self, text: str) -> list[int]:
         ids: list[int] = []
-        for word in plain(piece) if plain and piece.isascii() and piece.isprintable() else [w for w, _ in split(normal(piece))]:
-            known = words.get(word)
-            ids += remember(words, word, word_ids(word)) if known is None else known
-        return ids
-
-    def encode_plain(text: str) -> list[int]:
-        if cut is None:
-            return encode_piece(text) if text else []
-        ids: list[int] = []
-        for piece in cut.split(text):
-            known = pieces.get(piece)
-            ids += remember(pieces, piece, tuple(encode_piece(piece))) if known is None else known
-        return ids
-
-    def encode(text: str) -> list[int]:
-        if around_special is None or not around_special.search(text):
-            return encode_plain(text)
-        ids: list[int] = []
-        for i, part in enumerate(around_special.split(text)):
-            ids += [special[part]] if i % 2 else encode_plain(part)
+        for i, part in enumerate(re.split(f"({self.around_special})", text) if self.special else [text]):
+            if i % 2:
+                ids.append(self.special[part])
+            else:
+                for piece in part.split(" ") if self.cuts_at_spaces else [part]:
+                    ids += self.piece(piece)
         return ids
 
-    return encode
+    def all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of many texts; of pieces between white space, each different one is encoded once."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        hard = pc.match_substring_regex(texts, self.around_special) if self.special else pa.array([False] * len(texts))
+        if not self.cuts_at_spaces or pc.any(hard).as_py():
+            return pa.array([self(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        pieces = pc.ascii_split_whitespace(texts)
+        bounds = pieces.offsets.to_numpy()
+        coded = pieces.flatten().dictionary_encode()
+        places = coded.indices.to_numpy()
+        different = coded.dictionary.to_pylist()
+        order = sorted(range(len(different)), key=different.__getitem__)  # neighbours use the same parts of the tables
+        found: list[tuple[int, ...]] = [()] * len(different)
+        for i in order:
+            found[i] = self.piece(different[i])
+        if len(self.frequent) < _REMEMBERED_PIECES:
+            for i in np.flatnonzero(np.bincount(places, minlength=len(found)) > 1)[:_REMEMBERED_PIECES]:
+                self.frequent[different[i]] = found[i]
+        ids, sizes = gather(np.fromiter(chain.from_iterable(found), np.int32), offsets_of(map(len, found)), places)
+        return pa.ListArray.from_arrays(pa.array(offsets_of(sizes)[bounds], pa.int32()), pa.array(ids))
+
+
+def offsets_of(sizes: Iterable[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(np.fromiter(sizes, np.int64))])
+
+
+def gather(table: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries ``rows`` of a table one after another, cut out by their offsets; also their sizes."""
+    starts = offsets[rows]
+    sizes = offsets[rows + 1] - starts
+    ends = np.cumsum(sizes)
+    return table[np.arange(ends[-1] if len(rows) else 0) + np.repeat(starts - ends + sizes, sizes)], sizes
 
 
 def ascii_splitter(tokenizer: dict) -> Callable[[str], list[str]] | None:
@@ -249,14 +277,10 @@ def text_decoder(tokenizer: dict) -> Callable[[np.ndarray], str]:
 
     spellings = [spelled(tokens[i]) if i in tokens else b"" for i in range(max(tokens) + 1)]
     table = np.frombuffer(b"".join(spellings), np.uint8)
-    offsets = np.concatenate([[0], np.cumsum([len(s) for s in spellings])])
+    offsets = offsets_of(map(len, spellings))
 
     def decode(ids: np.ndarray) -> str:
-        starts = offsets[ids]
-        sizes = offsets[ids + 1] - starts
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ids) else 0) + np.repeat(starts - ends + sizes, sizes)
-        text = table[places].tobytes()
+        text = gather(table, offsets, ids)[0].tobytes()
         return (text[:-1] if decoder is None else text).decode("utf-8", "replace")
 
     return decode
@@ -278,21 +302,28 @@ def load_vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(Vocabulary(f.read()))
 
 
+def _slices(column: pa.Array, bytes_of: int) -> Iterator[pa.Array]:
+    """Parts of a column of about 16 MB, or one value."""
+    rows = max(1, _TEXT_AT_ONCE * len(column) // max(bytes_of, 1))
+    for at in range(0, len(column), rows):
+        yield column.slice(at, rows)
+
+
 def encoded(text: Column, vocabulary) -> Column:
     """The token ids of whole texts; a null or empty text has none."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        encode = vocabulary.value.encode
-        return pd.Series([np.array(encode(t or ""), np.int32) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        parts = [vocabulary.value.encode.all(part) for part in _slices(texts, texts.nbytes)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
     return ids(text.cast("string"))
 
 
 def decoded(ids: Column, vocabulary) -> Column:
     """The text of token ids, special tokens included; null or no ids give an empty text."""
-    @F.pandas_udf("string")
-    def texts(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def texts(rows: pa.Array) -> pa.Array:
         decode = vocabulary.value.decode
-        return pd.Series([decode(np.asarray(r, np.int64)) if r is not None else "" for r in rows], dtype=object)
+        return pa.array([decode(row.values.to_numpy()) if row.is_valid else "" for row in rows], pa.string())
     return texts(ids)
 
 
