@@ -61,16 +61,22 @@ class LanguageModel:
 
     def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probability of each language for each text of a batch."""
-        n = len(bounds) - 1
-        sums = np.zeros((n, len(self.languages)))
-        for low in range(0, len(data), _BLOCK):
-            high = min(len(data), low + _BLOCK)
-            rows = _subwords(data[low:high])
+        sums = np.zeros((len(bounds) - 1, len(self.languages)))
+        # Every text is cut at the same places as in training, whatever lies beside it in the batch.
+        starts = [at for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) for at in range(a, b, _BLOCK)]
+        cuts = np.array([*starts, len(data)], np.int64)
+        docs = np.searchsorted(bounds, cuts[:-1], "right") - 1
+        first = 0
+        while first < len(starts):
+            last = max(first + 1, int(np.searchsorted(cuts, cuts[first] + _BLOCK, "right")) - 1)
+            low, high = cuts[first], cuts[last]
+            places = np.arange(high - low) + 4 * np.repeat(np.arange(last - first), np.diff(cuts[first:last + 1]))
+            apart = np.full(high - low + 4 * (last - first), 0x20, np.uint8)
+            apart[places] = data[low:high]
+            rows = _subwords(apart)[places]
             part = self.table[rows[:, 0]] + self.table[rows[:, 1]]
-            a, b = np.searchsorted(bounds, low, "right") - 1, np.searchsorted(bounds, high, "left")
-            docs = np.arange(a, b)
-            docs = docs[bounds[docs + 1] > bounds[docs]]
-            sums[docs] += np.add.reduceat(part, np.maximum(bounds[docs] - low, 0), axis=0)
+            np.add.at(sums, docs[first:last], np.add.reduceat(part, cuts[first:last] - low, axis=0))
+            first = last
         return _softmax(sums / np.maximum(1, 2 * np.diff(bounds))[:, None] + self.bias)
 
 

@@ -20,6 +20,8 @@ SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\
 # Without two white-space characters in a row, the look-ahead changes nothing and costs much time.
 SPLIT_SINGLE_SPACED = SPLIT.replace(r"|\s+(?!\S)", "")
 _DOUBLE_SPACE = re.compile(r"\s\s")
+# Dearer than any number of open sequences: a level that holds none is never chosen.
+_EMPTY = 1 << 60
 
 
 def default_vocabulary() -> str:
@@ -65,7 +67,7 @@ class SumOfSquares:
     def place(self, piece: tuple, size: int) -> tuple[int, list] | None:
         """Put a piece of ``size`` tokens into a sequence; returns the sequence if that fills it."""
         old, new = self.count[:self.capacity - size + 1], self.count[size:]
-        growth = 2 * new + 1 - np.where(old > 0, 2 * old - 1, -self.capacity * 4)
+        growth = 2 * new + 1 - np.where(old > 0, 2 * old - 1, -_EMPTY)
         growth[-1] -= 2 * new[-1] + 1  # a full sequence is no longer open
         growth[0] = 2 * new[0] + 1 if size < self.capacity else 0
         level = len(growth) - 1 - int(np.argmin(growth[::-1]))

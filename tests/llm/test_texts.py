@@ -154,3 +154,24 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
     assert np.mean([r.lang == r.lang_pred for r in held]) > 0.97
     assert np.mean([r.accepted for r in held]) > 0.99
     assert all(r.lang_pred == "und" and r.score == 0 and not r.accepted for r in rows if r.doc_id < 0)
+
+
+def test_packing_many_texts_of_equal_length():
+    packer = packing.SumOfSquares(2048, 0)
+    full = [packer.place((i,), 1500) for i in range(9000)]
+    assert not any(full) and packer.count[1500] == 9000
+    assert packer.place((-1,), 548)[1] == [(8999,), (-1,)]
+
+
+def test_language_does_not_depend_on_neighbours():
+    rng = np.random.default_rng(4)
+    model = language.LanguageModel(["a", "b"], rng.normal(0, 9, (language.BUCKETS, 2)).astype(np.float32), np.zeros(2), 0.0)
+    texts = [b"der", b"x", b"the cat", b"", b"ab " * 200_000, "größe".encode(), b"der"]
+
+    def scores(batch):
+        return model.scores(np.frombuffer(b"".join(batch), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in batch])]))
+
+    alone = np.concatenate([scores([t]) for t in texts])
+    assert (scores(texts) == alone).all() and (scores(texts[::-1]) == alone[::-1]).all()
+    shares = np.array(language._shares(texts)[0], float)
+    assert np.allclose(alone[0], language._softmax((shares @ model.table)[None])[0], atol=1e-4)
