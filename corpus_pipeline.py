@@ -21,26 +21,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.filter(language.predicted(F.col("text"), model)["accepted"])
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of each row's own in place of ``doc_id``, which may be missing or shared; it is kept as ``_doc_id``.
+
+    The number is a row's place in the files, so ``docs`` must come from a stored table.
+    """
+    return docs.withColumnRenamed("doc_id", "_doc_id").withColumn("doc_id", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
-    copies = dart_minhash.near_duplicates(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each class of near copies; rows that share an id, or have none, count each on its own."""
+    rows = with_row_ids(docs)
+    copies = dart_minhash.near_duplicates(rows.select("doc_id", "text")).filter("doc_id <> class_id").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 100 bytes that start earlier; a document of which nothing is left goes."""
-    cut = suffix_arrays.remove_repeats(docs, whole_characters=True).filter("doc_id is not null")
-    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("_kept"), F.col("n_removed").alias("_removed"))
-    joined = docs.drop("text").join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").filter("_removed is null or _removed = 0 or _kept <> ''")
-    new = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
+    """Cut strings of 100 bytes that start in an earlier row or place; a row of which nothing is left goes.
+
+    Rows without such strings, null texts included, stay as they are.
+    """
+    rows = with_row_ids(docs)
+    cut = suffix_arrays.remove_repeats(rows.select("doc_id", "text"), whole_characters=True).filter("n_removed > 0")
+    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("_kept"))
+    joined = rows.join(cut, "doc_id", "left").filter("_kept is null or _kept <> ''")
+    changed = F.col("_kept").isNotNull()
+    new = {"doc_id": F.col("_doc_id"), "text": F.coalesce("_kept", "text"),
+           "n_chars": F.when(changed, F.length("_kept")).otherwise(F.col("n_chars")).cast("long")}
     return joined.select([new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more lies in benchmark passages."""
+    """Drop rows of which a twentieth or more lies in benchmark passages; a null text has none."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = decontamination.find_contamination(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    found = decontamination.find_contamination(rows.select("doc_id", "text"), benchmark).filter("contaminated").select("doc_id")
+    return rows.join(found, "doc_id", "left_anti").drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
