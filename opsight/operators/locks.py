@@ -190,6 +190,15 @@ def deadlock_check(locks: DataFrame, as_of: str, keys: Sequence[str] = KEYS, top
         F.coalesce("trend_pct", F.lit(0.0)).alias("trend_pct"),
         F.coalesce("top_tables", F.array().cast(
             "array<struct<table_name:string,locks:bigint,deadlocks:bigint,avg_wait_ms:double>>")).alias("top_tables"))
+    return with_risk(df).select(*keys, *CHECK_COLUMNS, "factors", "top_tables")
+
+
+CHECK_COLUMNS = ["check_time", "locks_last_hour", "deadlocks_last_hour", "timeouts_last_hour", "avg_wait_ms", "max_wait_ms",
+                 "trend_pct", "risk_score", "risk_level"]
+
+
+def with_risk(checks: DataFrame) -> DataFrame:
+    """Add the score, level and hit factors that :func:`deadlock_check` describes."""
     dl = F.col("deadlocks_last_hour") > 0
     mx = F.col("max_wait_ms") > 1000
     av = ~mx & (F.col("avg_wait_ms") > 500)
@@ -199,11 +208,8 @@ def deadlock_check(locks: DataFrame, as_of: str, keys: Sequence[str] = KEYS, top
              + F.when(th, 40).when(tr, 20).otherwise(0))
     factors = F.array_compact(F.array(F.when(dl, "deadlocks"), F.when(mx, "max_wait"), F.when(av, "avg_wait"),
                                       F.when(th, "trend_high"), F.when(tr, "trend_rising")))
-    df = df.withColumn("risk_score", score.cast("int"))
-    return df.select(*keys, "check_time", "locks_last_hour", "deadlocks_last_hour", "timeouts_last_hour",
-                     "avg_wait_ms", "max_wait_ms", "trend_pct", "risk_score",
-                     risk_level(F.col("risk_score"), 70, 40, 20).alias("risk_level"),
-                     factors.alias("factors"), "top_tables")
+    return (checks.withColumn("risk_score", score.cast("int"))
+            .withColumn("risk_level", risk_level(F.col("risk_score"), 70, 40, 20)).withColumn("factors", factors))
 
 
 def _indexed(daily: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -32,11 +32,15 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table, with its partition column ``month``; empty before the first run."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name))
     schema = PARSERS[name](spark.createDataFrame([], SCHEMAS["techlog_lines"])).withColumn("month", F.lit("")).schema
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not exists(spark, os.path.join(root, name)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(root, name))
 
@@ -71,9 +75,8 @@ def load_events(spark: SparkSession, base_dir: str, root: str | None = None) ->
     table = table_path(base_dir, "techlog_lines")
     root = root or os.path.join(shared_dir(spark), "events-" + hashlib.sha256(table.encode()).hexdigest()[:16])
     ledger = os.path.join(root, "loaded_files")
-    path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
     files = _input_files(spark, table)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if exists(spark, ledger):
         done = {r.file for r in spark.read.schema("file string").parquet(ledger).collect()}
         files = [f for f in files if f not in done]
     if files:

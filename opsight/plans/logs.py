@@ -8,11 +8,13 @@ fleet's observed span and can be passed explicitly.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opsight.operators import ingest, locks, rollups, workload
+from opsight.operators import deadlocks, ingest, locks, rollups, workload
 from opsight.plans.events import events
-from opsight.session import DEFAULT_AS_OF
+from opsight.session import DEFAULT_AS_OF, scratch_path
 from opsight.sources.tables import read_table
 
 
@@ -158,3 +160,30 @@ def deadlock_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_O
 
 def lock_trend_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return locks.lock_trend_report(locks.lock_daily_stats(lock_events(spark, base_dir, as_of, 30), as_of, 30))
+
+
+# Deadlock history ----------------------------------------------------------------------------
+
+def deadlock_incidents(spark: SparkSession, base_dir: str, gap_minutes: int = 15) -> DataFrame:
+    """Deadlocks grouped into incidents, with the tables involved and the errors and slow queries around them."""
+    return deadlocks.deadlock_incidents(lock_events(spark, base_dir), read_table(spark, base_dir, "user_errors"),
+                                        read_table(spark, base_dir, "slow_queries"), gap_minutes)
+
+
+def deadlock_warning_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each risk level of the hourly check was followed by a deadlock."""
+    return deadlocks.warning_quality(lock_events(spark, base_dir))
+
+
+def train_deadlock_model(spark: SparkSession, base_dir: str, test_days: int = 28) -> DataFrame:
+    """Learn each host's chance of a deadlock in the coming hour, store the model, and judge the last ``test_days`` with it.
+
+    The forest sees only hours before ``test_days`` days before the last event's date.
+    """
+    hours = deadlocks.lock_hours(lock_events(spark, base_dir))
+    rows = deadlocks.deadlock_features(hours)
+    start = hours.agg(F.date_sub(F.to_date(F.max("hour")), test_days).cast("timestamp")).first()[0]
+    later = F.col("hour") >= F.lit(start)
+    path = scratch_path(spark, "deadlock-model")
+    deadlocks.fit_deadlock_model(rows.filter(~later)).save(path)
+    return deadlocks.deadlock_probability(PipelineModel.load(path), rows.filter(later))

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsight.operators import ingest
 from opsight.operators.rollups import calendar_flags
@@ -26,12 +27,17 @@ from opsight.sources.tables import SCHEMAS
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log-line rows (host, file_path, line_no, line) arriving as Parquet files under ``path``.
+    """Log-line rows (host, file_path, line_no, line) arriving as Parquet files under ``path``."""
+    return file_stream(spark, path, SCHEMAS["techlog_lines"], max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows arriving as Parquet files under ``path``.
 
     ``path`` is a folder that receives files, or one Parquet file, which is then
     watched as the only matching name in its folder.
     """
-    reader = spark.readStream.schema(SCHEMAS["techlog_lines"])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):
