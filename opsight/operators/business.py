@@ -272,6 +272,33 @@ def license_budget(usage: DataFrame, budgets: DataFrame, months: int = 12, price
                     .alias("deficit"))
 
 
+def forecast_license_demand(usage: DataFrame, months: int = 12, min_rows: int = 24, fit_rows: int = 24, price: float = 1800.0,
+                            safety: float = 1.1) -> DataFrame:
+    """Users, licences and cost of the next ``months`` per tenant, and the same forecast made ``months`` ago beside what came.
+
+    Growth is a constant rate: a straight line through the logarithms of the last ``fit_rows`` monthly
+    figures.  The backtest is fitted on the rows up to its cut-off only.
+    """
+    u = usage.dropDuplicates(["tenant", "month"]).filter("total_users is not null")
+    whole = Window.partitionBy("tenant")
+    u = (u.withColumn("last", F.max("month").over(whole)).withColumn("n", F.count("*").over(whole)).filter(F.col("n") >= min_rows)
+         .withColumn("x", F.months_between("month", F.lit("2000-01-01"))))
+    ends = F.array(F.struct(F.lit("forecast").alias("kind"), F.col("last").alias("end")),
+                   F.struct(F.lit("backtest").alias("kind"), F.add_months("last", -months).alias("end")))
+    known = u.select("tenant", "month", "x", "total_users", F.inline(ends)).filter("month <= end")
+    newest = Window.partitionBy("tenant", "kind").orderBy(F.desc("month"))
+    fits = known.withColumn("r", F.row_number().over(newest)).filter(F.col("r") <= fit_rows).groupBy("tenant", "kind", "end").agg(
+        F.regr_slope(F.log1p("total_users"), "x").alias("slope"), F.regr_intercept(F.log1p("total_users"), "x").alias("intercept"))
+    ahead = fits.filter("kind = 'forecast'").select("tenant", "kind", F.explode(
+        F.transform(F.sequence(F.lit(1), F.lit(months)), lambda i: F.add_months("end", i))).alias("month"), F.lit(None).cast("long").alias("actual_users"))
+    came = u.filter(F.col("month") > F.add_months("last", -months)).select("tenant", F.lit("backtest").alias("kind"), "month",
+                                                                          F.col("total_users").alias("actual_users"))
+    rows = ahead.unionByName(came).join(fits, ["tenant", "kind"])
+    predicted = F.greatest(F.lit(0.0), F.expm1(F.col("intercept") + F.col("slope") * F.months_between("month", F.lit("2000-01-01"))))
+    rows = rows.withColumn("predicted_users", predicted).withColumn("licenses", F.floor(F.col("predicted_users") * safety).cast("long"))
+    return rows.select("tenant", "month", "kind", "predicted_users", "actual_users", "licenses", (F.col("licenses") * price).alias("cost"))
+
+
 # Heavy operations ------------------------------------------------------------------------------
 
 OPERATION_FEATURES = ["documents_count", "lines_count", "platform_version", "config_version", "active_users_count",

@@ -115,6 +115,11 @@ def fit_license_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Heavy operations -----------------------------------------------------------------------------
 
+def forecast_license_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence demand and cost of each tenant for the next year, with a backtest on the last one."""
+    return business.forecast_license_demand(read_table(spark, base_dir, "license_usage"))
+
+
 def license_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence cost of the last 12 months against each tenant's planned budget; tenants without one are left out."""
     budgets = read_table(spark, base_dir, "license_budgets").filter("budget is not null")

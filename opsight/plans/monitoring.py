@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from opsight.operators import alerts, anomalies, capacity, metrics, rollups
 from opsight.operators.iforest import ForestModel, fit_isolation_forest
-from opsight.plans import logs
-from opsight.session import DEFAULT_AS_OF, shared_dir
+from opsight.plans import logs, stored_tables
+from opsight.session import DEFAULT_AS_OF, scratch_path, shared_dir
 from opsight.sources.tables import read_table, table_path
 
 
@@ -77,6 +77,42 @@ def latest_forecast_per_disk(spark: SparkSession, base_dir: str, as_of: str = DE
         "forecast_30d_gb", "days_to_limit", "status")
 
 
+def disk_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of all past disk forecasts, per disk and horizon."""
+    u = usage(spark, base_dir)
+    return capacity.forecast_accuracy(u, capacity.backfill_forecasts(u))
+
+
+QUALITY = ["mae", "r2", "train_samples", "test_samples"]
+
+
+def store_disk_results(used: DataFrame, root: str) -> None:
+    """Run the daily disk job for every date in ``used`` and store what it finds under ``root``.
+
+    Tables ``disk_usage``, ``disk_forecast``, ``model_quality`` and ``disk_alerts``; the results of a date and disk
+    replace those of an earlier run, its alerts also when it has none any more.
+    """
+    forecasts = capacity.backfill_forecasts(used).persist()
+    hits = capacity.disk_warnings(forecasts).withColumnRenamed("metric_date", "run_date")
+    by_run, by_metric = ["host", "disk_letter", "run_date"], ["host", "disk_letter", "metric_date"]
+    runs = used.select("host", "disk_letter", F.col("date").alias("run_date"))
+    try:
+        stored_tables.replace_rows(used, f"{root}/disk_usage", ["host", "disk_letter", "date"], "date")
+        stored_tables.replace_rows(forecasts.drop(*QUALITY), f"{root}/disk_forecast", by_metric, "metric_date")
+        stored_tables.replace_rows(forecasts.select(*by_metric, *QUALITY).withColumnRenamed("metric_date", "run_date"), f"{root}/model_quality", by_run, "run_date")
+        stored_tables.replace_rows(hits, f"{root}/disk_alerts", by_run, "run_date", replaced=runs)
+    finally:
+        forecasts.unpersist()
+
+
+def run_disk_monitoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Usage, forecasts, fit quality and alerts of every observed day in stored tables; the stored alerts."""
+    root = out_dir or scratch_path(spark, "disk-monitoring")
+    store_disk_results(usage(spark, base_dir), root)
+    return stored_tables.read_table(spark, f"{root}/disk_alerts").select(
+        "run_date", "host", "disk_letter", "kind", "horizon_days", "level", "value", "threshold")
+
+
 # Metric rules and alert lifecycle -------------------------------------------------------------
 
 def forecast_breach_rule(spark: SparkSession, base_dir: str) -> DataFrame:
