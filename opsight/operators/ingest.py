@@ -138,7 +138,8 @@ def parse_legacy_log(lines: DataFrame, date_format: str = "yyyyMMdd", dedupe: bo
         expr = None
         for key, name, numeric in LEGACY_KEYS:
             pat = _legacy_pattern(key, numeric)
-            value = F.struct(F.lit(name).alias("k"), F.regexp_extract(part, pat, 1).alias("v"))
+            # A number followed by anything else, such as 12abc, claims the part but gives no value.
+            value = F.struct(F.lit(name).alias("k"), F.regexp_extract(part, pat + "$" * numeric, 1).alias("v"))
             expr = F.when(part.rlike(pat), value) if expr is None else expr.when(part.rlike(pat), value)
         return expr
 

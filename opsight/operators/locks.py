@@ -161,16 +161,18 @@ def risk_level(score: Column, critical: int, high: int, warning: int) -> Column:
             .when(score >= warning, "warning").otherwise("normal"))
 
 
-def deadlock_check(locks: DataFrame, as_of: str, keys: Sequence[str] = KEYS, top_n: int = 10) -> DataFrame:
+def deadlock_check(locks: DataFrame, as_of: str, keys: Sequence[str] = KEYS, top_n: int = 10,
+                   known: DataFrame | None = None) -> DataFrame:
     """One deadlock-risk check per key with any lock event up to ``as_of``.
 
     +50 for any deadlock in the last hour; +30 if the maximum wait exceeds 1,000 ms,
     else +15 if the mean wait exceeds 500 ms; +40 if the weekly wait trend exceeds
     100 %, else +20 above 50 %.  Levels: >= 70 critical, >= 40 high, >= 20 warning.
-    The hour's busiest tables are attached, most locks first.
+    The hour's busiest tables are attached, most locks first.  With ``known``, the whole history, ``locks``
+    need only hold the last week.
     """
     ts = as_of_ts(as_of)
-    hosts = locks.where(F.col("event_datetime") <= ts).select(*keys).distinct()
+    hosts = (locks if known is None else known).where(F.col("event_datetime") <= ts).select(*keys).distinct()
     last = lock_last_hour(locks, as_of, keys)
     trend = weekly_wait_trend(locks, as_of, keys).select(*keys, "trend_pct")
     tables = (top_lock_tables(locks, as_of, interval="1 HOUR", k=top_n, keys=keys)

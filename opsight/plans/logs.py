@@ -117,7 +117,7 @@ def top_errors(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def daily_activity_zscore(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return workload.daily_activity_zscore(legacy_techlog(spark, base_dir), as_of)
+    return workload.daily_activity_zscore(legacy_techlog(spark, base_dir, as_of, 31), as_of)
 
 
 # Lock analysis -------------------------------------------------------------------------------
@@ -139,7 +139,7 @@ def top_lock_users(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_O
 
 
 def conflict_pairs(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.conflict_pairs(lock_events(spark, base_dir), as_of)
+    return locks.conflict_pairs(lock_events(spark, base_dir, as_of, 8), as_of)
 
 
 def locks_by_hour_of_day(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -155,7 +155,8 @@ def deadlock_forecast(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
 
 
 def deadlock_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return locks.deadlock_check(lock_events(spark, base_dir), as_of)
+    """Deadlock risk of every known host.  Of months before the last week, only the hosts' names are read."""
+    return locks.deadlock_check(lock_events(spark, base_dir, as_of, 8), as_of, known=lock_events(spark, base_dir))
 
 
 def lock_trend_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -172,7 +172,8 @@ def hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return anomalies.session_features(hourly(spark, base_dir), as_of)
+    recent = logs.session_events(spark, base_dir, as_of, 31)
+    return anomalies.session_features(rollups.session_hourly_stats(recent), as_of)
 
 
 def sigma_thresholds(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -249,7 +250,7 @@ def anomaly_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
 
 def check_sessions(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
     model = trained(spark, base_dir, as_of)
-    return anomalies.anomaly_check(logs.session_events(spark, base_dir), model.features, model.thresholds,
+    return anomalies.anomaly_check(logs.session_events(spark, base_dir, as_of, 1), model.features, model.thresholds,
                                    model.forests, model.scaler, as_of)
 
 

@@ -23,19 +23,19 @@ SELECT host, file_path, line_no,
 FROM (
   SELECT *, parts[1] AS head, len(string_split(parts[1], ':')) - 1 AS colons,
          list_filter(list_transform(parts[2:], lambda p:
-           CASE WHEN regexp_matches(p, 'duration=\d') THEN {'k': 'duration', 'v': regexp_extract(p, 'duration=(\d+)', 1)}
-                WHEN regexp_matches(p, 'waitTime=\d') THEN {'k': 'wait_time', 'v': regexp_extract(p, 'waitTime=(\d+)', 1)}
-                WHEN regexp_matches(p, 'lockTime=\d') THEN {'k': 'lock_time', 'v': regexp_extract(p, 'lockTime=(\d+)', 1)}
-                WHEN regexp_matches(p, 'transaction=\d') THEN {'k': 'transaction', 'v': regexp_extract(p, 'transaction=(\d+)', 1)}
-                WHEN regexp_matches(p, 'connection=\d') THEN {'k': 'connection', 'v': regexp_extract(p, 'connection=(\d+)', 1)}
-                WHEN regexp_matches(p, 'session=\d') THEN {'k': 'session', 'v': regexp_extract(p, 'session=(\d+)', 1)}
+           CASE WHEN regexp_matches(p, 'duration=\d') THEN {'k': 'duration', 'v': regexp_extract(p, 'duration=(\d+)$', 1)}
+                WHEN regexp_matches(p, 'waitTime=\d') THEN {'k': 'wait_time', 'v': regexp_extract(p, 'waitTime=(\d+)$', 1)}
+                WHEN regexp_matches(p, 'lockTime=\d') THEN {'k': 'lock_time', 'v': regexp_extract(p, 'lockTime=(\d+)$', 1)}
+                WHEN regexp_matches(p, 'transaction=\d') THEN {'k': 'transaction', 'v': regexp_extract(p, 'transaction=(\d+)$', 1)}
+                WHEN regexp_matches(p, 'connection=\d') THEN {'k': 'connection', 'v': regexp_extract(p, 'connection=(\d+)$', 1)}
+                WHEN regexp_matches(p, 'session=\d') THEN {'k': 'session', 'v': regexp_extract(p, 'session=(\d+)$', 1)}
                 WHEN regexp_matches(p, 'user="[^"]*"') THEN {'k': 'user', 'v': regexp_extract(p, 'user="([^"]*)"', 1)}
                 WHEN regexp_matches(p, 'computer="[^"]*"') THEN {'k': 'computer', 'v': regexp_extract(p, 'computer="([^"]*)"', 1)}
                 WHEN regexp_matches(p, 'app-id="[^"]*"') THEN {'k': 'app_id', 'v': regexp_extract(p, 'app-id="([^"]*)"', 1)}
                 WHEN regexp_matches(p, 'data="[^"]*"') THEN {'k': 'data', 'v': regexp_extract(p, 'data="([^"]*)"', 1)}
                 WHEN regexp_matches(p, 'context="[^"]*"') THEN {'k': 'context', 'v': regexp_extract(p, 'context="([^"]*)"', 1)}
                 WHEN regexp_matches(p, 'dbms="[^"]*"') THEN {'k': 'dbms', 'v': regexp_extract(p, 'dbms="([^"]*)"', 1)}
-                WHEN regexp_matches(p, 'dbpid=\d') THEN {'k': 'dbpid', 'v': regexp_extract(p, 'dbpid=(\d+)', 1)}
+                WHEN regexp_matches(p, 'dbpid=\d') THEN {'k': 'dbpid', 'v': regexp_extract(p, 'dbpid=(\d+)$', 1)}
                 WHEN regexp_matches(p, 'block="[^"]*"') THEN {'k': 'block', 'v': regexp_extract(p, 'block="([^"]*)"', 1)}
                 WHEN regexp_matches(p, 'func="[^"]*"') THEN {'k': 'func', 'v': regexp_extract(p, 'func="([^"]*)"', 1)}
            END), lambda t: t IS NOT NULL) AS tags

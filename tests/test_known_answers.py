@@ -162,3 +162,11 @@ def test_quantiles_match_exact_percentiles(spark):
         want = {r.k: r.q for r in df.groupBy("k").agg(F.percentile("v", F.lit(p)).alias("q")).collect()}
         got = {r.k: r.offset for r in quantiles(df, "v", p, ["k"]).collect()}
         assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_legacy_number_with_letters_is_null(spark):
+    rows = [("h", "/logs/h/20250301.log", i, line) for i, line in enumerate([
+        "10:00:00.000,CALL,1,duration=12abc,session=7", "10:00:00.000,CALL,1,duration=5,duration=12", "10:00:00.000,CALL,1,duration=5,duration=1x"])]
+    lines = spark.createDataFrame(rows, "host string, file_path string, line_no int, line string")
+    got = [(r.duration, r.session) for r in ingest.parse_legacy_log(lines).orderBy("line_no").collect()]
+    assert got == [(None, 7), (12, None), (None, None)]
