@@ -22,18 +22,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of each row's own in place of ``doc_id``, which may be missing or shared; it is kept as ``_doc_id``.
+    """``docs`` with an id of its own for every row; the given one is kept as ``_doc_id``.
 
-    The number is a row's place in the files, so ``docs`` must come from a stored table.
+    Where ids are missing or shared, rows are numbered by their place in the files instead, so ``docs``
+    must come from a stored table.
     """
-    return docs.withColumnRenamed("doc_id", "_doc_id").withColumn("doc_id", F.monotonically_increasing_id())
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    own = F.col("doc_id") if rows == ids else F.monotonically_increasing_id()
+    return docs.withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first row of each class of near copies; rows that share an id, or have none, count each on its own."""
     rows = with_row_ids(docs)
     copies = dart_minhash.near_duplicates(rows.select("doc_id", "text")).filter("doc_id <> class_id").select("doc_id")
-    return rows.join(copies, "doc_id", "left_anti").drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
+    return rows.join(copies, "doc_id", "left_anti").withColumn("doc_id", F.col("_doc_id")).select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +45,13 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without such strings, null texts included, stay as they are.
     """
     rows = with_row_ids(docs)
-    cut = suffix_arrays.remove_repeats(rows.select("doc_id", "text"), whole_characters=True).filter("n_removed > 0")
-    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("_kept"))
-    joined = rows.join(cut, "doc_id", "left").filter("_kept is null or _kept <> ''")
-    changed = F.col("_kept").isNotNull()
-    new = {"doc_id": F.col("_doc_id"), "text": F.coalesce("_kept", "text"),
-           "n_chars": F.when(changed, F.length("_kept")).otherwise(F.col("n_chars")).cast("long")}
+    cut = suffix_arrays.remove_repeats(rows.select("doc_id", "text"), whole_characters=True)
+    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("_kept"), F.col("n_removed").alias("_removed"))
+    # The text itself travels once, on the side that was cut.
+    others = rows.withColumn("_filled", F.col("text").isNotNull()).drop("text")
+    joined = others.join(cut, "doc_id").filter("_removed = 0 or _kept <> ''")
+    new = {"doc_id": F.col("_doc_id"), "text": F.when(F.col("_filled"), F.col("_kept")),
+           "n_chars": F.when(F.col("_removed") > 0, F.length("_kept")).otherwise(F.col("n_chars")).cast("long")}
     return joined.select([new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
@@ -56,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     rows = with_row_ids(docs)
     found = decontamination.find_contamination(rows.select("doc_id", "text"), benchmark).filter("contaminated").select("doc_id")
-    return rows.join(found, "doc_id", "left_anti").drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
+    return rows.join(found, "doc_id", "left_anti").withColumn("doc_id", F.col("_doc_id")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
