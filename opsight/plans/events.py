@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import ingest
-from opsight.session import shared_dir, use_utc
+from opsight.plans.retention import unexpired
+from opsight.session import exists, shared_dir, use_utc
 from opsight.sources.tables import SCHEMAS, read_table, table_path
 
 PARSERS = {
@@ -32,9 +33,10 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+def job_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
+    """The shared folder of one ``kind`` of results about the logs in ``base_dir``, the same in every run."""
+    table = table_path(base_dir, "techlog_lines")
+    return os.path.join(shared_dir(spark), f"{kind}-" + hashlib.sha256(table.encode()).hexdigest()[:16])
 
 
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,7 +44,7 @@ def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = PARSERS[name](spark.createDataFrame([], SCHEMAS["techlog_lines"])).withColumn("month", F.lit("")).schema
     if not exists(spark, os.path.join(root, name)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(root, name))
+    return unexpired(spark.read.schema(schema).parquet(os.path.join(root, name)), os.path.join(root, name))
 
 
 def append_events(lines: DataFrame, root: str, name: str) -> None:
@@ -52,6 +54,7 @@ def append_events(lines: DataFrame, root: str, name: str) -> None:
     """
     spark = lines.sparkSession
     rows = PARSERS[name](lines, dedupe=False).withColumn("month", F.coalesce(F.date_format("event_date", "yyyy-MM"), F.lit("none")))
+    rows = unexpired(rows, os.path.join(root, name))
     old = stored(spark, root, name)
     if old.take(1):
         months = [r.month for r in rows.select("month").distinct().collect()]
@@ -73,7 +76,7 @@ def load_events(spark: SparkSession, base_dir: str, root: str | None = None) ->
     """Bring the stored tables up to date with the log lines in ``base_dir``; returns their folder."""
     use_utc(spark)
     table = table_path(base_dir, "techlog_lines")
-    root = root or os.path.join(shared_dir(spark), "events-" + hashlib.sha256(table.encode()).hexdigest()[:16])
+    root = root or job_dir(spark, base_dir, "events")
     ledger = os.path.join(root, "loaded_files")
     files = _input_files(spark, table)
     if exists(spark, ledger):

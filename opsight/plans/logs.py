@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import deadlocks, ingest, locks, rollups, workload
-from opsight.plans.events import events
+from opsight.plans import stored_tables
+from opsight.plans.events import events, job_dir
 from opsight.session import DEFAULT_AS_OF, scratch_path
 from opsight.sources.tables import read_table
 
@@ -155,8 +156,12 @@ def deadlock_forecast(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
 
 
 def deadlock_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Deadlock risk of every known host.  Of months before the last week, only the hosts' names are read."""
-    return locks.deadlock_check(lock_events(spark, base_dir, as_of, 8), as_of, known=lock_events(spark, base_dir))
+    """Deadlock risk of every known host, stored once per host and hour.
+
+    Of months before the last week, only the hosts' names are read.
+    """
+    checks = locks.deadlock_check(lock_events(spark, base_dir, as_of, 8), as_of, known=lock_events(spark, base_dir))
+    return stored_tables.store_hour(checks, job_dir(spark, base_dir, "checks") + "/deadlock_checks", as_of)
 
 
 def lock_trend_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -1,80 +1,52 @@
-"""Stored tables and their upkeep: appends partitioned by month, keyed upserts and retention.
-
-Stored tables are versioned folders (``<table>/v<N>``): an upsert or a retention
-pass writes the next version and never edits files in place, so readers always
-see a complete version and a failed write leaves the previous one intact.
-Retiring old versions is left to the storage's own lifecycle rules.
-"""
+"""Upkeep of the stored tables: each keeps its rows for a set time."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.operators import capacity
-from opsight.plans import logs, monitoring
-from opsight.session import DEFAULT_AS_OF, scratch_path
 from opsight.operators.workload import as_of_ts
+from opsight.plans import events, monitoring, stored_tables
+from opsight.plans.retention import expire
+from opsight.session import DEFAULT_AS_OF, scratch_path
 
-
-def append_table(df: DataFrame, path: str, date_col: str, sort_cols: list[str]) -> None:
-    """Append rows to a table partitioned by month and sorted by its key within files."""
-    (df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM")).repartition("month")
-     .sortWithinPartitions(*sort_cols).write.mode("append").partitionBy("month").parquet(path))
+# Stored table, its date column and how long rows stay.
+KEEP = [
+    ("disk_usage", "date", "90 DAYS"), ("disk_forecast", "metric_date", "90 DAYS"), ("disk_alerts", "run_date", "180 DAYS"),
+    ("session_events", "event_date", "3 MONTHS"), ("lock_events", "event_date", "3 MONTHS"), ("techlog", "event_date", "6 MONTHS"),
+]
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: list[str], on_conflict: str = "update") -> DataFrame:
-    """Rows of ``target`` merged with ``updates`` by key: 'update' replaces stored rows, 'ignore' keeps them."""
-    if on_conflict == "update":
-        return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    return target.unionByName(updates.join(target.select(*keys), keys, "left_anti"))
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return events.stored(spark, root, name) if name in events.PARSERS else stored_tables.read_table(spark, f"{root}/{name}")
 
 
-def retention_report(name: str, df: DataFrame, date_col: Column, cutoff: Column) -> DataFrame:
-    """Rows before, removed (date strictly before the cutoff; null dates stay) and after."""
-    return df.agg(F.count(F.lit(1)).alias("rows_before"),
-                  F.count_if(date_col < cutoff).alias("rows_removed")).select(
-        F.lit(name).alias("table_name"), cutoff.alias("cutoff"), "rows_before", "rows_removed",
-        (F.col("rows_before") - F.col("rows_removed")).alias("rows_after"))
+def apply_retention(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    """Drop what each stored table under ``root`` has held longer than its time, and report the counts.
 
+    Rows dated strictly before the cutoff go; rows without a date stay.  Another run at the same time removes nothing.
+    """
+    def count(name: str) -> int:
+        return _stored(spark, root, name).count()
 
-def apply_retention(df: DataFrame, date_col: Column, cutoff: Column) -> DataFrame:
-    """The rows a retention pass keeps."""
-    return df.where(date_col.isNull() | (date_col >= cutoff))
+    report: list[tuple[str, dt.date, int, int, int]] = []
+    for name, column, time in KEEP:
+        cutoff = spark.range(1).select(F.to_date(F.to_date(as_of_ts(as_of)) - F.expr(f"INTERVAL {time}"))).first()[0]
+        before = count(name)
+        expire(spark, f"{root}/{name}", column, cutoff)
+        after = count(name)
+        report.append((name, cutoff, before, before - after, after))
+    return spark.createDataFrame(report, "table_name string, cutoff date, rows_before long, rows_removed long, rows_after long")
 
 
-def cleanup_old_data(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Build the stored tables from the raw inputs, apply each table's keep period and report counts.
+def cleanup_old_data(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Bring the event and disk tables under ``root`` up to date, then apply their keep times.
 
-    Keep periods: disk usage and forecasts 90 days, disk alerts 180 days, session and
-    lock events 3 months, the legacy techlog 6 months.  The kept rows are written as
-    the next version of each table; running the pass again on that version removes
-    nothing.
+    Without ``root``, the tables are loaded into a folder of their own, so that reports over the whole history keep theirs.
     """
-    root = scratch_path(spark, "stored")
-    today = F.to_date(as_of_ts(as_of))
-    usage = monitoring.usage(spark, base_dir)
-    forecasts = capacity.backfill_forecasts(usage)
-    alerts = capacity.disk_warnings(forecasts).withColumn("alert_date", F.col("metric_date").cast("timestamp"))
-    tables = [
-        ("disk_usage", usage, "date", F.date_sub(today, 90)),
-        ("disk_forecast", forecasts, "metric_date", F.date_sub(today, 90)),
-        ("disk_alerts", alerts, "alert_date", F.date_sub(today, 180)),
-        ("session_events", logs.session_events(spark, base_dir), "event_date", F.add_months(today, -3)),
-        ("lock_events", logs.lock_events(spark, base_dir), "event_date", F.add_months(today, -3)),
-        ("techlog", logs.legacy_techlog(spark, base_dir), "event_date", F.add_months(today, -6)),
-    ]
-    reports = []
-    for name, df, col, cutoff in tables:
-        v0 = os.path.join(root, name, "v0")
-        df.write.mode("errorifexists").parquet(v0)
-        stored = spark.read.parquet(v0)
-        date = F.to_date(F.col(col))
-        reports.append(retention_report(name, stored, date, cutoff))
-        apply_retention(stored, date, cutoff).write.mode("errorifexists").parquet(os.path.join(root, name, "v1"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    root = root or scratch_path(spark, "stored")
+    events.load_events(spark, base_dir, root)
+    monitoring.store_disk_results(monitoring.usage(spark, base_dir), root)
+    return apply_retention(spark, root, as_of)

@@ -6,7 +6,6 @@ lines; the alert jobs combine both.  Each job returns a DataFrame.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 from typing import NamedTuple
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from opsight.operators import alerts, anomalies, capacity, metrics, rollups
 from opsight.operators.iforest import ForestModel, fit_isolation_forest
 from opsight.plans import logs, stored_tables
-from opsight.session import DEFAULT_AS_OF, scratch_path, shared_dir
-from opsight.sources.tables import read_table, table_path
+from opsight.plans.events import job_dir
+from opsight.session import DEFAULT_AS_OF, exists, scratch_path
+from opsight.sources.tables import read_table
 
 
 def samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,8 +193,7 @@ MODEL_PARTS = ("features", "scaler", "thresholds", "scores")
 
 
 def _model_root(spark: SparkSession, base_dir: str) -> str:
-    table = table_path(base_dir, "techlog_lines")
-    return os.path.join(shared_dir(spark), "anomaly-models-" + hashlib.sha256(table.encode()).hexdigest()[:16])
+    return job_dir(spark, base_dir, "anomaly-models")
 
 
 def _load_model(spark: SparkSession, folder: str) -> TrainedModel:
@@ -219,10 +218,10 @@ def store_anomaly_model(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
 
 def trained(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> TrainedModel:
     """The newest stored model of the week before ``as_of``; trains one only where there is none."""
-    listed = spark._jvm.org.apache.hadoop.fs.Path(f"{_model_root(spark, base_dir)}/trainings")
-    if listed.getFileSystem(spark._jsc.hadoopConfiguration()).exists(listed):
+    listed = f"{_model_root(spark, base_dir)}/trainings"
+    if exists(spark, listed):
         at = F.lit(as_of).cast("timestamp")
-        last = spark.read.schema("folder string, as_of timestamp, trained_at timestamp").parquet(listed.toString()).where(
+        last = spark.read.schema("folder string, as_of timestamp, trained_at timestamp").parquet(listed).where(
             (F.col("as_of") <= at) & (F.col("as_of") > at - F.expr("INTERVAL 7 DAYS"))).orderBy(
             F.desc("as_of"), F.desc("trained_at")).first()
         if last:
@@ -249,9 +248,11 @@ def anomaly_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
 
 
 def check_sessions(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
+    """The last hour of every host with a model, judged and stored once per host and hour."""
     model = trained(spark, base_dir, as_of)
-    return anomalies.anomaly_check(logs.session_events(spark, base_dir, as_of, 1), model.features, model.thresholds,
-                                   model.forests, model.scaler, as_of)
+    checks = anomalies.anomaly_check(logs.session_events(spark, base_dir, as_of, 1), model.features, model.thresholds,
+                                     model.forests, model.scaler, as_of)
+    return stored_tables.store_hour(checks, job_dir(spark, base_dir, "checks") + "/anomaly_checks", as_of)
 
 
 def anomaly_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -283,7 +284,9 @@ def route_findings(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_O
 
 
 def alert_outbox(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, target: str = "jira") -> DataFrame:
+    """Notices of all findings and webhook alerts for one tracker; those not stored yet join its outbox.  Nothing is sent."""
     checks, report, warnings, checks_a = findings(spark, base_dir, as_of)
     routed = alerts.route_findings(checks, report, warnings, checks_a, as_of)
     hooks = alerts.webhook_alerts(read_table(spark, base_dir, "alert_payloads"))
-    return alerts.alert_outbox(routed, hooks, checks, target)
+    notices = alerts.alert_outbox(routed, hooks, checks, target)
+    return stored_tables.add_new_rows(notices, job_dir(spark, base_dir, "outbox") + f"/{target}", "notice_id")
