@@ -23,6 +23,11 @@ def query_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.query_tables(text.slow_queries(_t(spark, base_dir, "slow_queries")))
 
 
+def slow_query_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kinds of slow statements by month, and how their duration changed."""
+    return text.slow_query_trends(_t(spark, base_dir, "slow_queries"))
+
+
 def query_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.query_tfidf(_t(spark, base_dir, "slow_queries"))
 

@@ -12,7 +12,7 @@ import hashlib
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import ingest
@@ -26,6 +26,7 @@ PARSERS = {
     "techlog": ingest.parse_legacy_log,
 }
 LINE_KEY = ingest.LINE_KEY
+FILE_SCHEMA = "path string, length long, modificationTime timestamp"
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
@@ -62,14 +63,24 @@ def append_events(lines: DataFrame, root: str, name: str) -> None:
     rows.write.mode("append").partitionBy("month").parquet(os.path.join(root, name))
 
 
-def _input_files(spark: SparkSession, path: str) -> list[str]:
-    """Path, size and time of every file of the line table."""
-    found = []
-    for file in spark.read.parquet(path).inputFiles():
-        at = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
-        status = at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at)
-        found.append(f"{file} {status.getLen()} {status.getModificationTime()}")
-    return found
+def new_files(spark: SparkSession, path: str, ledger: str, pattern: str = "*") -> list[Row]:
+    """Path, size and time of the files at or below ``path`` that ``ledger`` does not list; a file that has changed is new."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(path)
+             .select("path", "length", "modificationTime"))
+    if exists(spark, ledger):
+        found = found.join(spark.read.schema(found.schema).parquet(ledger), found.columns, "left_anti")
+    return found.collect()
+
+
+def add_lines(lines: DataFrame, root: str, files: list[Row], ledger: str) -> None:
+    """Append the events of ``lines`` to all tables, then note in ``ledger`` that their ``files`` are loaded."""
+    lines = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        for name in PARSERS:
+            append_events(lines, root, name)
+    finally:
+        lines.unpersist()
+    lines.sparkSession.createDataFrame(files, FILE_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
 
 
 def load_events(spark: SparkSession, base_dir: str, root: str | None = None) -> str:
@@ -78,19 +89,10 @@ def load_events(spark: SparkSession, base_dir: str, root: str | None = None) ->
     table = table_path(base_dir, "techlog_lines")
     root = root or job_dir(spark, base_dir, "events")
     ledger = os.path.join(root, "loaded_files")
-    files = _input_files(spark, table)
-    if exists(spark, ledger):
-        done = {r.file for r in spark.read.schema("file string").parquet(ledger).collect()}
-        files = [f for f in files if f not in done]
+    files = new_files(spark, table, ledger)
     if files:
-        new = read_table(spark, base_dir, "techlog_lines", [f.rsplit(" ", 2)[0] for f in files])
-        lines = unique_lines(new).persist(StorageLevel.DISK_ONLY)
-        try:
-            for name in PARSERS:
-                append_events(lines, root, name)
-        finally:
-            lines.unpersist()
-        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.mode("append").parquet(ledger)
+        new = read_table(spark, base_dir, "techlog_lines", [f.path for f in files])
+        add_lines(unique_lines(new), root, files, ledger)
     return root
 
 

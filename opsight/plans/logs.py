@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.operators import deadlocks, ingest, locks, rollups, workload
+from opsight.operators import deadlocks, ingest, locks, rollups, sessions, workload
 from opsight.plans import stored_tables
 from opsight.plans.events import events, job_dir
 from opsight.session import DEFAULT_AS_OF, scratch_path
@@ -87,6 +87,11 @@ def hourly_session_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.hourly_session_metrics(rollups.session_metrics_from_techlog(legacy_techlog(spark, base_dir)))
 
 
+def concurrent_sessions(spark: SparkSession, base_dir: str, idle_seconds: int = 3600) -> DataFrame:
+    """Sessions open at once per host and day, at the peak."""
+    return sessions.concurrent_sessions(session_events(spark, base_dir), idle_seconds)
+
+
 # Workload reports on the legacy techlog ------------------------------------------------------
 
 def slowest_contexts(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

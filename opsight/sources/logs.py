@@ -11,26 +11,31 @@ from opsight.functions.logparse import clean_line
 LOG_FILE_PATTERN = r"\.log(\.gz)?$"
 
 
-def read_logs(spark: SparkSession, directory: str, pattern: str = "*.log", recursive: bool = True,
-              host_from_path: str = r"/logs/([^/]+)/") -> DataFrame:
-    """Read server text logs (plain or gzip) below ``directory`` as rows of lines.
-
-    Files matching ``pattern`` or ``pattern + '.gz'`` are read as UTF-8; undecodable
-    bytes arrive as U+FFFD and are removed by :func:`clean_line` downstream.  Each row
-    carries ``host`` (taken from the path), ``file_path``, 1-based ``line_no`` and
-    ``line``.  Line numbers follow the reader's order: the splits of one file get
-    increasing partition indexes, so ``monotonically_increasing_id`` orders a file's
-    lines, and a window per file numbers them (one file per task, streamed).
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add the 1-based ``line_no`` of each line in its file, from columns ``file_path`` and ``block``, where its split starts.
+
+    Lines of a split lie together in one partition, so their row ids count them; only the splits are put in order.
+    """
+    rows = lines.withColumn("position", F.monotonically_increasing_id())
+    blocks = rows.groupBy("file_path", "block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
+    blocks = blocks.select("file_path", "block", (before + 1 - F.col("first")).alias("shift"))
+    return (rows.join(blocks, ["file_path", "block"]).withColumn("line_no", (F.col("position") + F.col("shift")).cast("int"))
+            .drop("position", "shift", "block"))
+
+
+def read_logs(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
+    """Lines of text ``files``, plain or gzip, as host, file_path, line_no and line.
+
+    The host is the name of the file's topmost folder below ``folder``.  Bytes that are not UTF-8 are removed when lines are parsed.
+    A file that cannot be read fails the job.
     """
-    reader = (spark.read.option("recursiveFileLookup", str(recursive).lower())
-              .option("pathGlobFilter", "{" + pattern + "," + pattern + ".gz}"))
-    lines = (reader.option("lineSep", "\n").text(directory)
-             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
-                     F.monotonically_increasing_id().alias("_pos")))
-    w = Window.partitionBy("file_path").orderBy("_pos")
-    return (lines.withColumn("line_no", F.row_number().over(w).cast("int"))
-            .withColumn("host", F.regexp_extract("file_path", host_from_path, 1))
-            .select("host", "file_path", "line_no", "line"))
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    depth = len(at.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(at).toUri().getPath().split("/"))
+    lines = (spark.read.option("lineSep", "\n").option("ignoreCorruptFiles", "false").option("ignoreMissingFiles", "false").text(files)
+             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block")))
+    parts = F.split(F.regexp_replace("file_path", "^[^:/]+:(//[^/]*)?", ""), "/")
+    return number_lines(lines).select(parts[depth].alias("host"), "file_path", "line_no", "line")
 
 
 def current_log_lines(lines: DataFrame) -> DataFrame:
