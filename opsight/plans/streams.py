@@ -8,7 +8,7 @@ from opsight.plans import monitoring
 from opsight.session import DEFAULT_AS_OF, scratch_path, use_utc
 from opsight.sources.tables import table_path
 from opsight.streaming import alerts as stream_alerts
-from opsight.streaming import checks
+from opsight.streaming import checks, rollups
 from opsight.streaming import logs as stream_logs
 
 
@@ -21,9 +21,10 @@ def stream_ingest_logs(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def stream_rollups(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly session rollup kept by a watermarked stream; the hours it has emitted."""
+    """Hourly session rollup and lock rollups kept by streams; the session hours emitted.  Lock rollups are stored beside them."""
     use_utc(spark)
     out = out_dir or scratch_path(spark, "stream-rollups")
+    rollups.stream_lock_rollups(spark, table_path(base_dir, "techlog_lines"), out)
     return stream_logs.stream_session_rollup(spark, table_path(base_dir, "techlog_lines"), out)
 
 

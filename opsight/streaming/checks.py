@@ -24,13 +24,13 @@ HOUR = dt.timedelta(hours=1)
 WEEK = dt.timedelta(days=7)
 
 
-def _latest(rows: DataFrame, column: str) -> dt.datetime | None:
+def latest(rows: DataFrame, column: str) -> dt.datetime | None:
     """The largest value of a column in the newest month of a stored table."""
     month = rows.filter("month <> 'none'").agg(F.max("month")).first()[0]
     return rows.filter(F.col("month") == month).agg(F.max(column)).first()[0] if month else None
 
 
-def _since(rows: DataFrame, column: str, start: dt.datetime | None) -> DataFrame:
+def since(rows: DataFrame, column: str, start: dt.datetime | None) -> DataFrame:
     if start is None:
         return rows
     return rows.filter((F.col("month") >= start.strftime("%Y-%m")) & (F.col(column) >= F.lit(start)))
@@ -48,11 +48,11 @@ def close_lock_hours(spark: SparkSession, root: str, closed: dt.datetime) -> Non
     """Append the deadlock checks of all hours that end at or before ``closed`` and have none yet."""
     path = os.path.join(root, "deadlock_checks")
     checks, events = _table(spark, path), stored(spark, root, "lock_events")
-    last = _latest(checks, "hour") if checks is not None else None
+    last = latest(checks, "hour") if checks is not None else None
     if last is not None and last + HOUR >= closed:
         return
     start = last + HOUR if last else None
-    hours = deadlocks.lock_hours(_since(events, "event_datetime", start and start - WEEK).filter(F.col("event_datetime") < F.lit(closed)))
+    hours = deadlocks.lock_hours(since(events, "event_datetime", start and start - WEEK).filter(F.col("event_datetime") < F.lit(closed)))
     known = hours.groupBy("host").agg(F.min("hour").alias("first"))
     if checks is not None:
         known = known.unionByName(checks.filter((F.col("month") == last.strftime("%Y-%m")) & (F.col("hour") == F.lit(last)))
@@ -65,10 +65,10 @@ def close_session_hours(spark: SparkSession, root: str, closed: dt.datetime, mod
     """Append the anomaly checks of all hours that end at or before ``closed`` and have none yet, for every host with a model."""
     path = os.path.join(root, "anomaly_checks")
     checks, events = _table(spark, path), stored(spark, root, "session_events")
-    last = _latest(checks, "hour_start") if checks is not None else None
+    last = latest(checks, "hour_start") if checks is not None else None
     if last is not None and last + HOUR >= closed:
         return
-    events = _since(events, "event_datetime", last and last + HOUR).filter(F.col("event_datetime") < F.lit(closed))
+    events = since(events, "event_datetime", last and last + HOUR).filter(F.col("event_datetime") < F.lit(closed))
     counted = events.groupBy("host", F.date_trunc("hour", "event_datetime").alias("hour_start")).agg(
         F.count("*").alias("sessions"), F.count_distinct("user_name").alias("users"), F.avg("duration").alias("avg_duration"),
         *[F.sum(f"is_{c[:-1]}").cast("long").alias(c) for c in ("deadlocks", "exceptions", "timeouts")])
@@ -84,7 +84,7 @@ def close_session_hours(spark: SparkSession, root: str, closed: dt.datetime, mod
     _append(anomalies.judge_hours(hours, model.features, model.thresholds, model.forests, model.scaler).drop("max_sigma"), "hour_start", path)
 
 
-def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], root: str, name: str) -> None:
+def run_to_end(stream: DataFrame, write: Callable[[DataFrame, int], None], root: str, name: str) -> None:
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(root, f"_checkpoint_{name}"))
      .trigger(availableNow=True).start().awaitTermination())
 
@@ -103,7 +103,7 @@ def stream_checks(spark: SparkSession, lines_path: str, root: str, model=None, w
                 append_events(lines, root, name)
         finally:
             lines.unpersist()
-        reached = [_latest(stored(spark, root, name), "event_datetime") for name in ("session_events", "lock_events")]
+        reached = [latest(stored(spark, root, name), "event_datetime") for name in ("session_events", "lock_events")]
         if None in reached:
             return
         closed = (min(reached) - watermark_hours * HOUR).replace(minute=0, second=0, microsecond=0)
@@ -111,7 +111,7 @@ def stream_checks(spark: SparkSession, lines_path: str, root: str, model=None, w
         if model is not None:
             close_session_hours(spark, root, closed, model)
 
-    _run(file_stream(spark, lines_path, SCHEMAS["techlog_lines"], max_files_per_trigger), write, root, "checks")
+    run_to_end(file_stream(spark, lines_path, SCHEMAS["techlog_lines"], max_files_per_trigger), write, root, "checks")
     return spark.read.parquet(os.path.join(root, "deadlock_checks")).drop("month", "hour")
 
 
@@ -141,13 +141,13 @@ def stream_metric_rules(spark: SparkSession, replies_path: str, root: str, water
             return
         closed = reached - watermark_hours * HOUR
         done = _table(spark, rules_path)
-        last = _latest(done, "eval_time") if done is not None else None
-        samples = _since(spark.read.parquet(samples_path), "sample_time", last and last - WEEK)
+        last = latest(done, "eval_time") if done is not None else None
+        samples = since(spark.read.parquet(samples_path), "sample_time", last and last - WEEK)
         rate, chart = metrics.lock_time_rate_rule(samples), metrics.session_control_chart(samples)
         found = rate.select("rule", "instance", "eval_time", "ratio", "active").unionByName(
             chart.select("rule", "instance", F.col("sample_time").alias("eval_time"), F.col("z").alias("ratio"), "active"))
         found = found.filter(F.col("eval_time") <= F.lit(closed))
         _append(found if last is None else found.filter(F.col("eval_time") > F.lit(last)), "eval_time", rules_path)
 
-    _run(file_stream(spark, replies_path, SCHEMAS["metric_responses"], max_files_per_trigger), write, root, "rules")
+    run_to_end(file_stream(spark, replies_path, SCHEMAS["metric_responses"], max_files_per_trigger), write, root, "rules")
     return spark.read.parquet(rules_path).drop("month")
