@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsight.functions.ranks import with_rank
 from opsight.functions.series import min_norm_lstsq, r2_score
 from opsight.operators.anomalies import scaler_stats, standardize
 from opsight.operators.iforest import fit_isolation_forest
@@ -117,9 +118,7 @@ def low_performers(profiles: DataFrame, contamination: float = 0.1, seed: int =
     med = profiles.agg(F.percentile("avg_documents", F.lit(0.5)).alias("median_documents"))
     j = (scored.join(profiles.select("user_name", "avg_documents"), "user_name").crossJoin(F.broadcast(med))
          .where((F.col("score") < 0) & (F.col("avg_documents") < F.col("median_documents"))))
-    w = Window.orderBy("avg_documents", "user_name")
-    return j.select(F.row_number().over(w).cast("int").alias("rank"), "user_name", "avg_documents", "score",
-                    "median_documents")
+    return with_rank(j, "avg_documents", "user_name").select("rank", "user_name", "avg_documents", "score", "median_documents")
 
 
 # Table growth ----------------------------------------------------------------------------------
