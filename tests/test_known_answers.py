@@ -150,6 +150,13 @@ def test_reloaded_forests_score_the_same(spark, tmp_path):
         assert len(want) == 800 and want["a", 5][1] == want["b", 5][1] == -1
 
 
+def test_trees_of_a_small_table_grow_in_several_tasks(spark):
+    df = spark.range(400).select(F.concat(F.lit("h"), F.col("id") % 4).alias("host"), "id", F.sqrt("id").alias("x"))
+    model, _ = fit_isolation_forest(df, ["x"], ["id"], ["host"], trees=20)
+    per_task = [r["count"] for r in model.nodes.select("host", "tree", F.spark_partition_id().alias("task")).distinct().groupBy("task").count().collect()]
+    assert sum(per_task) == 80 and max(per_task) < 40
+
+
 def test_forest_of_an_empty_table(spark):
     df = spark.createDataFrame([], "id long, x double")
     assert fit_isolation_forest(df, ["x"], ["id"])[1].count() == 0
