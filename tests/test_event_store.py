@@ -35,6 +35,18 @@ def test_runs_add_only_new_lines(spark, tmp_path):
             assert _keys(events.stored(spark, root, name)) == _keys(parse(everything))
 
 
+def test_kept_lines_are_cleaned_and_dated_once(spark):
+    bad = spark.createDataFrame([("h", "/logs/h/rphost_1/25110101.log", 9, bytearray(b" \xff20251101 01:00:09.000 LOCK,1,x,session=9\xff,user=\xd0\x98 \r"))],
+                                "host string, file_path string, line_no int, line binary").withColumn("line", F.col("line").cast("string"))
+    lines = events.unique_lines(spark.createDataFrame(LOCKS + LOCKS, SCHEMA).union(bad)).persist()
+    for name, parse in events.PARSERS.items():
+        parsing = parse(lines, dedupe=False)._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        assert "HH:mm:ss" not in parsing and "ufffd" not in parsing
+    rows = ingest.parse_session_events(lines, dedupe=False).collect()
+    assert len(rows) == 5 and {r.raw_line for r in rows if r.line_no == 9} == {"20251101 01:00:09.000 LOCK,1,x,session=9,user=И"}
+    lines.unpersist()
+
+
 def test_reports_prune_months(spark, tmp_path):
     _write(spark, QUIET + LOCKS, str(tmp_path / "techlog_lines.parquet"))
     recent = events.events(spark, str(tmp_path), "session_events", "2025-11-02 00:00:00", 1)
