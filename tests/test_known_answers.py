@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from opsight.functions.stats import student_t_quantile
-from opsight.operators import capacity, ingest, locks
+from opsight.operators import capacity, ingest, locks, rollups
 from opsight.operators.iforest import ForestModel, fit_isolation_forest, quantiles, score_isolation_forest
 
 LOCK_COLS = ("host string, event_date date, event_hour int, event_minute int, event_datetime timestamp, "
@@ -157,6 +157,15 @@ def test_trees_of_a_small_table_grow_in_several_tasks(spark):
     assert sum(per_task) == 80 and max(per_task) < 40
 
 
+def test_sketched_counts_of_small_groups_are_exact(spark):
+    rows = spark.range(3000).select(
+        F.lit("h").alias("host"), F.lit("2025-11-01").cast("date").alias("event_date"), F.concat(F.lit("t"), F.col("id") % 2).alias("table_name"),
+        F.lit("LOCK").alias("event_type"), F.col("id").alias("lock_wait_time"), F.col("id").alias("session_id"),
+        F.when(F.col("id") % 5 > 0, F.col("id").cast("string")).otherwise("").alias("user_name"))
+    got = {r.table_name: (r.locks, r.sessions, r.users) for r in rollups.approx_lock_table_stats(rows).collect()}
+    assert got == {"t0": (1500, 1500, 1201), "t1": (1500, 1500, 1201)}
+
+
 def test_forest_of_an_empty_table(spark):
     df = spark.createDataFrame([], "id long, x double")
     assert fit_isolation_forest(df, ["x"], ["id"])[1].count() == 0
