@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from opsight.functions.logparse import first_number
 from opsight.operators import ingest
 from opsight.plans import events
 from opsight.streaming import logs as stream_logs
@@ -35,6 +36,14 @@ def test_runs_add_only_new_lines(spark, tmp_path):
             assert _keys(events.stored(spark, root, name)) == _keys(parse(everything))
 
 
+def test_absent_numbers_are_not_cast(spark):
+    line = F.col("line")
+    rows = spark.createDataFrame([("session=12,",), ("session=,",), ("session=99999999999999999999",), (None,)], "line string")
+    assert [r[0] for r in rows.select(first_number(line, "session", None)).collect()] == [12, None, None, None]
+    plan = rows.select(first_number(line, "session"))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "cast(regexp_extract" not in plan, plan
+
+
 def test_kept_lines_are_cleaned_and_dated_once(spark):
     bad = spark.createDataFrame([("h", "/logs/h/rphost_1/25110101.log", 9, bytearray(b" \xff20251101 01:00:09.000 LOCK,1,x,session=9\xff,user=\xd0\x98 \r"))],
                                 "host string, file_path string, line_no int, line binary").withColumn("line", F.col("line").cast("string"))
