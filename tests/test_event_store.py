@@ -36,6 +36,16 @@ def test_runs_add_only_new_lines(spark, tmp_path):
             assert _keys(events.stored(spark, root, name)) == _keys(parse(everything))
 
 
+def test_reports_wait_only_for_their_own_table(spark, tmp_path):
+    _write(spark, QUIET + LOCKS, str(tmp_path / "techlog_lines.parquet"))
+    assert _keys(events.events(spark, str(tmp_path), "lock_events")) == _keys(spark.createDataFrame(LOCKS, SCHEMA))
+    root = events.job_dir(spark, str(tmp_path), "events")
+    assert not os.path.exists(os.path.join(root, "session_events"))
+    for _ in range(2):
+        events.load_events(spark, str(tmp_path))
+        assert [events.stored(spark, root, name).count() for name in events.PARSERS] == [7, 4, 0]
+
+
 def test_absent_numbers_are_not_cast(spark):
     line = F.col("line")
     rows = spark.createDataFrame([("session=12,",), ("session=,",), ("session=99999999999999999999",), (None,)], "line string")
