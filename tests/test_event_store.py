@@ -54,6 +54,16 @@ def test_absent_numbers_are_not_cast(spark):
     assert "cast(regexp_extract" not in plan, plan
 
 
+def test_lock_types_and_last_legacy_values(spark):
+    legacy = ("h", "/logs/h/old/20251101.log", 1, '10:00:00.123,CALL,session=7,user="a",user="b",duration=12abc')
+    lines = spark.createDataFrame([LOCKS[0], QUIET[0], legacy], SCHEMA)
+    kinds = lines.select(ingest.lock_event_type(F.col("line")))
+    assert [r[0] for r in kinds.collect()] == ["LOCK", None, None]
+    assert "contains(" in kinds._jdf.queryExecution().optimizedPlan().toString().lower()
+    row = ingest.parse_legacy_log(lines).first()
+    assert (row.hour, row.millisecond, row.session, row.user, row.duration, row.context) == (10, 123, 7, "b", None, None)
+
+
 def test_kept_lines_are_cleaned_and_dated_once(spark):
     bad = spark.createDataFrame([("h", "/logs/h/rphost_1/25110101.log", 9, bytearray(b" \xff20251101 01:00:09.000 LOCK,1,x,session=9\xff,user=\xd0\x98 \r"))],
                                 "host string, file_path string, line_no int, line binary").withColumn("line", F.col("line").cast("string"))
