@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from opsight.functions.stats import student_t_quantile
-from opsight.operators import capacity, ingest, locks, rollups
+from opsight.operators import capacity, iforest, ingest, locks, rollups
 from opsight.operators.iforest import ForestModel, fit_isolation_forest, quantiles, score_isolation_forest
 
 LOCK_COLS = ("host string, event_date date, event_hour int, event_minute int, event_datetime timestamp, "
@@ -166,6 +166,16 @@ def test_sketched_counts_of_small_groups_are_exact(spark):
     assert got == {"t0": (1500, 1500, 1201), "t1": (1500, 1500, 1201)}
 
 
+def test_trees_do_not_depend_on_their_bundles(spark, monkeypatch):
+    df = spark.range(600).selectExpr("id", "id % 2 AS host", "id * id % 97 AS x", "id % 13 AS y")
+    grown = []
+    for size in (1, 4):
+        monkeypatch.setattr(iforest, "BUNDLE", size)
+        model, _ = fit_isolation_forest(df, ["x", "y"], ["id"], ["host"], trees=6)
+        grown.append(sorted(map(tuple, model.nodes.collect())))
+    assert grown[0] == grown[1] and len({n[:2] for n in grown[0]}) == 12
+
+
 def test_forest_of_an_empty_table(spark):
     df = spark.createDataFrame([], "id long, x double")
     assert fit_isolation_forest(df, ["x"], ["id"])[1].count() == 0
