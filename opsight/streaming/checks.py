@@ -97,12 +97,8 @@ def stream_checks(spark: SparkSession, lines_path: str, root: str, model=None, w
     deadlock checks; anomaly checks are stored beside them.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = unique_lines(batch).persist()
-        try:
-            for name in ("session_events", "lock_events"):
-                append_events(lines, root, name)
-        finally:
-            lines.unpersist()
+        for name in ("session_events", "lock_events"):
+            append_events(unique_lines(batch, name), root, name)
         reached = [latest(stored(spark, root, name), "event_datetime") for name in ("session_events", "lock_events")]
         if None in reached:
             return

@@ -57,12 +57,8 @@ def stream_ingest(spark: SparkSession, lines_path: str, out_dir: str, available_
                   max_files_per_trigger: int | None = None):
     """Start (and with ``available_now`` finish) the ingestion stream; returns the query."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = unique_lines(batch).persist()
-        try:
-            for name in ("session_events", "lock_events"):
-                append_events(lines, out_dir, name)
-        finally:
-            lines.unpersist()
+        for name in ("session_events", "lock_events"):
+            append_events(unique_lines(batch, name), out_dir, name)
 
     writer = (line_stream(spark, lines_path, max_files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_ingest")))

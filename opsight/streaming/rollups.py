@@ -67,7 +67,7 @@ def stream_lock_rollups(spark: SparkSession, lines_path: str, root: str, waterma
                         max_files_per_trigger: int | None = None) -> None:
     """Read the log stream to its end, storing lock events and the rollups of every hour and day that has closed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_events(unique_lines(batch), root, "lock_events")
+        append_events(unique_lines(batch, "lock_events"), root, "lock_events")
         newest = latest(stored(spark, root, "lock_events"), "event_datetime")
         if newest is not None:
             close_lock_rollups(spark, root, (newest - watermark_hours * HOUR).replace(minute=0, second=0, microsecond=0))

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from opsight.functions.logparse import first_number
 from opsight.operators import ingest
@@ -76,6 +77,22 @@ def test_kept_lines_are_cleaned_and_dated_once(spark):
     lines.unpersist()
 
 
+def test_tasks_that_parse_do_not_grow_with_the_lines(spark, monkeypatch):
+    lines = spark.createDataFrame(LOCKS + QUIET + LOCKS, SCHEMA)
+    monkeypatch.setattr(events, "TASK_LINES", 1)
+    assert events.unique_lines(lines).rdd.getNumPartitions() == 11
+    assert _keys(events.unique_lines(lines)) == _keys(lines.distinct())
+    assert _keys(events.unique_lines(lines, "lock_events")) == _keys(spark.createDataFrame(LOCKS, SCHEMA))
+
+
+def test_loading_keeps_no_copy_of_the_lines(spark, tmp_path, monkeypatch):
+    _write(spark, QUIET + LOCKS, str(tmp_path / "techlog_lines.parquet"))
+    kept = []
+    monkeypatch.setattr(DataFrame, "persist", lambda rows, *level: kept.append(rows) or rows)
+    root = events.load_events(spark, str(tmp_path), str(tmp_path / "stored"))
+    assert [events.stored(spark, root, name).count() for name in events.PARSERS] == [7, 4, 0] and not kept
+
+
 def test_reports_prune_months(spark, tmp_path):
     _write(spark, QUIET + LOCKS, str(tmp_path / "techlog_lines.parquet"))
     recent = events.events(spark, str(tmp_path), "session_events", "2025-11-02 00:00:00", 1)
